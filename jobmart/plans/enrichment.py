@@ -89,3 +89,29 @@ def label_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of each silver row's seniority code."""
     df = table(spark, data_dir, "silver_postings")
     return df.select("vaga_id", "nivel", seniority_label(F.col("nivel")).alias("nivel_label"))
+
+
+# Reference SQL (DuckDB dialect) for the text stages that DuckDB's regex
+# engine can state exactly.
+SEARCH_TEXT_SQL = """
+SELECT id, _horario_ingestao,
+       coalesce(regexp_replace(lower(name || ' ' || description), '[^a-z0-9áéíóúç]+', ' ', 'g'), '')
+         AS texto_busca
+FROM bronze_postings
+"""
+
+CLEAN_DESCRIPTION_SQL = r"""
+SELECT id, _horario_ingestao,
+       trim(regexp_replace(
+         regexp_replace(coalesce(description, ''), '&[\p{L}\p{Nd}_#]+;', ' ', 'g'),
+         '[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+',
+         ' ', 'g'), ' ') AS descricao_limpa
+FROM bronze_postings
+"""
+
+LABEL_SENIORITY_SQL = """
+SELECT vaga_id, nivel,
+       CASE nivel WHEN 5 THEN 'Lead' WHEN 4 THEN 'Sênior' WHEN 3 THEN 'Pleno' WHEN 2 THEN 'Júnior'
+                  WHEN 1 THEN 'Estágio' ELSE 'Não identificado' END AS nivel_label
+FROM silver_postings
+"""

@@ -112,3 +112,66 @@ def skill_demand_by_area_level(spark: SparkSession, data_dir: str,
     df = enrich.with_areas(df, tax)
     postings = df.select(F.col("id").alias("vaga_id"), "area_principal", "nivel", "skills_tech", "skills_soft")
     return marts.skills_monitor(postings, reference_day)
+
+
+# Reference SQL (DuckDB dialect, over the input tables as views) stating what
+# the queries above return; the tests compare each query with it.
+CURRENT_SILVER_SQL = """
+SELECT * FROM silver_postings
+QUALIFY row_number() OVER (PARTITION BY vaga_id ORDER BY _horario_ingestao DESC, data_processamento DESC) = 1
+"""
+
+DIM_POSTINGS_SQL = f"""
+SELECT vaga_id, titulo, descricao_limpa, empresa, localizacao, modalidade, nivel, area_principal,
+       is_tech, data_expiracao, data_publicacao, ano_publicacao, mes_publicacao, url,
+       skills_tech, skills_soft
+FROM ({CURRENT_SILVER_SQL})
+"""
+
+SKILLS_LONG_SQL = """
+SELECT vaga_id, area_principal, nivel, skill, 'tech' AS tipo
+FROM silver_postings, unnest(skills_tech) AS t(skill) WHERE skill IS NOT NULL
+UNION ALL
+SELECT vaga_id, area_principal, nivel, skill, 'soft' AS tipo
+FROM silver_postings, unnest(skills_soft) AS t(skill) WHERE skill IS NOT NULL
+"""
+
+SKILLS_MONITOR_SQL = f"""
+SELECT area_principal, nivel, tipo, skill, count(*) AS total_vagas, DATE '2026-01-31' AS data_referencia
+FROM ({SKILLS_LONG_SQL}) GROUP BY ALL
+"""
+
+MARKET_TRENDS_SQL = """
+SELECT ano_publicacao AS ano, mes_publicacao AS mes, area_principal, nivel, modalidade,
+       count(*) AS novas_vagas,
+       count(DISTINCT empresa) + max(CASE WHEN empresa IS NULL THEN 1 ELSE 0 END) AS empresas_contratando
+FROM silver_postings GROUP BY ALL
+"""
+
+SORTED_SKILLS_MONITOR_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY area_principal DESC NULLS LAST, total_vagas DESC,
+       nivel ASC NULLS LAST, tipo ASC NULLS LAST, skill ASC NULLS LAST) AS INTEGER) AS position
+FROM ({SKILLS_MONITOR_SQL})
+"""
+
+SORTED_MARKET_TRENDS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY ano DESC NULLS LAST, mes DESC NULLS LAST,
+       novas_vagas DESC, area_principal ASC NULLS LAST, nivel ASC NULLS LAST,
+       modalidade ASC NULLS LAST) AS INTEGER) AS position
+FROM ({MARKET_TRENDS_SQL})
+"""
+
+SKILL_PENETRATION_SQL = f"""
+WITH dim AS ({DIM_POSTINGS_SQL}),
+sizes AS (SELECT area_principal, count(*) AS area_vagas FROM dim GROUP BY ALL),
+named AS (
+  SELECT DISTINCT vaga_id, area_principal, 'tech' AS tipo, skill FROM dim, unnest(skills_tech) AS t(skill)
+  WHERE skill IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT vaga_id, area_principal, 'soft' AS tipo, skill FROM dim, unnest(skills_soft) AS t(skill)
+  WHERE skill IS NOT NULL)
+SELECT n.area_principal, n.tipo, n.skill, count(*) AS vagas, s.area_vagas,
+       count(*) / s.area_vagas * 100 AS share
+FROM named n JOIN sizes s ON n.area_principal IS NOT DISTINCT FROM s.area_principal
+GROUP BY n.area_principal, n.tipo, n.skill, s.area_vagas
+"""
