@@ -76,6 +76,41 @@ def _boundaries(term: str) -> tuple[str, str]:
     return before, after
 
 
+def _trie_pattern(terms: list[str], end_assertion) -> str:
+    """A regex equal to trying ``terms`` longest-first, written as a prefix trie.
+
+    At one position all candidate terms are prefixes of one another, so
+    "longest first" means: follow the trie as deep as possible and accept a
+    term ending at a node only after its longer continuations failed. Each
+    node tests one character, so a position costs one comparison per distinct
+    next character instead of one per dictionary term.
+    """
+    trie: dict = {}
+    for term in terms:
+        node = trie
+        for ch in term:
+            node = node.setdefault(ch, {})
+        node[""] = term
+
+    def render(node: dict) -> str:
+        branches = []
+        for ch in sorted(k for k in node if k):
+            child = node[ch]
+            edge = ch
+            # compress chains of single-child nodes into one literal edge
+            while len(child) == 1 and "" not in child:
+                (nxt, child), = child.items()
+                edge += nxt
+            branches.append(quote_literal(edge) + render(child))
+        if "" in node:
+            branches.append(end_assertion(node[""]))
+        if len(branches) == 1:
+            return branches[0]
+        return "(?:" + "|".join(branches) + ")"
+
+    return render(trie)
+
+
 def dictionary_pattern(terms: Iterable[str | None]) -> str | None:
     """One regular expression matching a dictionary leftmost-first without overlap.
 
@@ -84,26 +119,21 @@ def dictionary_pattern(terms: Iterable[str | None]) -> str | None:
     longer terms before shorter ones, so ``power bi`` wins over ``bi``.
     Returns None for a dictionary without usable terms, which matches nothing.
     """
-    cleaned = sorted(normalise_terms(terms), key=lambda t: (-len(t), t))
+    cleaned = normalise_terms(terms)
     if not cleaned:
         return None
-    phrases = [quote_literal(t) for t in cleaned if " " in t]
+    phrases = [t for t in cleaned if " " in t]
+    words = [t for t in cleaned if " " not in t]
     parts = []
     if phrases:
-        parts.append("(?:" + "|".join(phrases) + ")")
-    # Words sharing the same boundary look-arounds are grouped so each
-    # look-around is evaluated once per position; the term order is kept.
-    group: list[str] = []
-    group_bounds: tuple[str, str] | None = None
-    for term in (t for t in cleaned if " " not in t):
-        bounds = _boundaries(term)
-        if bounds != group_bounds and group:
-            parts.append(group_bounds[0] + "(?:" + "|".join(group) + ")" + group_bounds[1])
-            group = []
-        group_bounds = bounds
-        group.append(quote_literal(term))
-    if group:
-        parts.append(group_bounds[0] + "(?:" + "|".join(group) + ")" + group_bounds[1])
+        parts.append(_trie_pattern(phrases, lambda t: ""))
+    # Words are split by the kind of their first character, which fixes the
+    # look-behind; the look-ahead at each word's end depends on its last one.
+    for starts_word in (True, False):
+        group = [t for t in words if _is_word(t[0]) == starts_word]
+        if group:
+            before = _boundaries(group[0])[0]
+            parts.append(before + _trie_pattern(group, lambda t: _boundaries(t)[1]))
     return "|".join(parts)
 
 
@@ -112,7 +142,8 @@ def extract_terms(text: Column, pattern: str | None) -> Column:
     if pattern is None:
         return F.array().cast("array<string>")
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.array_sort(F.array_distinct(hits))
+    # sort_array (no comparator lambda) keeps the projection in whole-stage codegen
+    return F.sort_array(F.array_distinct(hits))
 
 
 def count_terms(text: Column, pattern: str | None) -> Column:

@@ -109,8 +109,16 @@ def demote_area_expr(area: Column, skills_tech: Column) -> Column:
 
 
 def multilabel_expr(scores: Column, taxonomy: Taxonomy) -> Column:
-    """Every area scoring above zero in order, or [geral]."""
-    hits = F.filter(_area_labels(taxonomy), lambda x, i: F.element_at(scores, i + 1) > 0)
+    """Every area scoring above zero in order, or [geral].
+
+    Written without lambdas (a null per non-scoring area, then removed) so
+    it stays inside whole-stage codegen.
+    """
+    names = taxonomy.area_names
+    if not names:
+        return F.array(F.lit(GENERAL_AREA))
+    slots = [F.when(F.element_at(scores, i + 1) > 0, F.lit(n)) for i, n in enumerate(names)]
+    hits = F.array_except(F.array(*slots), F.array(F.lit(None).cast("string")))
     return F.when(F.size(hits) > 0, hits).otherwise(F.array(F.lit(GENERAL_AREA)))
 
 
