@@ -67,8 +67,7 @@ def work_mode_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve headline numbers per saved selection."""
-    filtered = _filtered(spark, data_dir).persist()
-    return reports.dashboard_overview(filtered, _filters(spark, data_dir))
+    return reports.dashboard_overview(_filtered(spark, data_dir), _filters(spark, data_dir))
 
 
 def seniority_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
