@@ -28,8 +28,10 @@ TOKENS = 64
 BRANCHES = 3
 #: Nodes of at most so many documents are compared exhaustively.
 LEAF_SIZE = 1000
-#: Levels after which what is left of a node is nearly alike, and is compared in parts.
-LEVELS = 5
+#: A child that keeps so much of a large parent holds documents that are nearly alike. They
+#: would never part, so they are compared in parts.
+ALIKE = 0.6
+LEVELS = 12
 #: Two texts whose tokens agree less often than this below the threshold aren't confirmed (four deviations).
 MARGIN = 0.2
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,28 +122,33 @@ def _confirmed(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
 
 def _leaves(sets: DataFrame, trees: int) -> DataFrame:
     """Documents by the small nodes that they reach: id, node, part."""
-    found = None
-    places = sets.select("id", "tokens", F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
+    found, alike = None, []
+    places = sets.select("id", "tokens", F.lit(None).cast("long").alias("n"), F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
     for level in range(1, LEVELS + 1):
         branch = F.explode(F.expr(f"sequence(0, {BRANCHES - 1})")).alias("branch")
         position = F.pmod(F.xxhash64("node") % TOKENS + F.col("branch") * (TOKENS // BRANCHES), F.lit(TOKENS))
-        moved = (places.select("id", "tokens", "node", branch)
-                 .select("id", F.xxhash64("node", "branch", F.get("tokens", position.cast("int"))).alias("node")))
-        sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
-                 .where("n > 1").groupBy("n", "members").agg(F.min("node").alias("node")))  # equal nodes once
-        moved = stored(moved.join(sizes.select("node", "n"), "node").select("id", "node", "n"), "nodes")
+        moved = (places.select("id", "tokens", "node", "n", branch)
+                 .select("id", F.col("n").alias("parent"), F.xxhash64("node", "branch", F.get("tokens", position.cast("int"))).alias("node")))
+        sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.max("parent").alias("parent"), F.bit_xor(F.xxhash64("id")).alias("members"))
+                 .where("n > 1").groupBy("n", "members").agg(F.min("node").alias("node"), F.max("parent").alias("parent")))  # equal nodes once
+        moved = stored(moved.drop("parent").join(sizes.drop("members"), "node").select("id", "node", "n", "parent"), "nodes")
         small = moved.where(F.col("n") <= LEAF_SIZE).select("id", "node", F.lit(0).cast("long").alias("part"))
         found = small if found is None else found.unionByName(small)
         large = moved.where(F.col("n") > LEAF_SIZE)
+        same = F.coalesce(F.col("n") >= ALIKE * F.col("parent"), F.lit(False)) if level < LEVELS else F.lit(True)
+        alike.append(large.where(same))
+        large = large.where(~same)
         if large.isEmpty():
-            return found
+            break
         places = large.join(sets.select("id", "tokens"), "id")
-    # What never parts is nearly alike: every part is compared along with the node's least document.
+    # Every part is compared along with its node's least document.
     parts = F.ceil(F.col("n") / (LEAF_SIZE / 2)).cast("long")
-    hubs = (large.groupBy("node", "n").agg(F.min("id").alias("id"))
-            .select("id", "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("at")))
-    rest = large.select("id", "node", F.pmod(F.xxhash64("id", "node"), parts).alias("at")).unionByName(hubs).distinct()
-    return found.unionByName(rest.select("id", "node", F.xxhash64("node", "at").alias("part")))
+    for nodes in alike:
+        hubs = (nodes.groupBy("node", "n").agg(F.min("id").alias("id"))
+                .select("id", "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("at")))
+        rest = nodes.select("id", "node", F.pmod(F.xxhash64("id", "node"), parts).alias("at")).unionByName(hubs).distinct()
+        found = found.unionByName(rest.select("id", "node", F.xxhash64("node", "at").alias("part")))
+    return found
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
