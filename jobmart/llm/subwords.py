@@ -27,7 +27,9 @@ from jobmart.llm.tables import stored
 
 #: Characters of a chunk; longer documents are giant.
 CHUNK = 1 << 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+#: Rows that a task encodes or decodes before it hands them on.
+ROWS = 500
 SPACE = "▁"
 #: Pieces hold spaces only at their begin, so every run of spaces begins a word.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -112,6 +114,10 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, ROWS) for batch in batches for k in range(0, max(1, len(batch)), ROWS))
+
+
 def _ids(found: list[bytes]) -> pa.ListArray:
     ends = np.cumsum([0, *(len(x) // 4 for x in found)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -120,7 +126,7 @@ def _ids(found: list[bytes]) -> pa.ListArray:
 def _encoded(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
-        for batch in batches:
+        for batch in _small(batches):
             found = [words.encode(words.whole.normalize(text.as_py() or "")) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], _ids(found)], ["id", "ids"])
     return run
@@ -214,7 +220,7 @@ def _decoded(path: str, column: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         names = [own.id_to_piece(i) for i in range(own.vocab_size())]
         piece = [b" \xe2\x81\x87 " if own.is_unknown(i) else b"" if own.is_control(i) else bytes([int(x[3:-1], 16)]) if own.is_byte(i)
                  else x.replace(SPACE, " ").encode() for i, x in enumerate(names)]
-        for batch in batches:
+        for batch in _small(batches):
             texts = [b"".join(map(piece.__getitem__, ids.values.to_numpy().tolist())).decode("utf-8", "replace").removeprefix(" ") if ids.is_valid else None
                      for ids in batch.column(column)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
