@@ -9,11 +9,11 @@ from jobmart.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest reachable id of every node that has a link.
+    """The smallest reachable id of every node that can reach a smaller one.
 
     ``links`` has two long columns ``a`` and ``b``; direction, repeats, loops
-    and nulls don't matter. Returns ``node`` and ``component``; a node without
-    a link to another node gets no row.
+    and nulls don't matter. Returns ``node`` and ``component``; the smallest node of
+    a component gets no row, nor does a node without links.
 
     Each round points every node's larger neighbours, then the node and its
     smaller neighbours, to the smallest neighbour, which halves long chains.

@@ -69,8 +69,8 @@ def parse(page: str) -> tuple[list[str], list[bool], list[Element]]:
         if block := " ".join(html.unescape("".join(text)).split()):
             blocks.append(block)
             in_main.append(bool(stack and stack[-1].main))
-            for element in stack:
-                element.content.update(block.encode("utf-8", "replace"))
+            if stack:
+                stack[-1].content.update(block.encode("utf-8", "replace"))
         text.clear()
 
     def close(depth: int) -> None:
