@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # surrounding spaces, no day-first dates.
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:T(\d{2}:\d{2})(?::(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:T(\d{2}:\d{2})(?::(\d{2})(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 

@@ -206,23 +206,3 @@ def enrich_postings(bronze: DataFrame, taxonomy: Taxonomy,
         source.alias("fonte"),
         "ano_publicacao", "mes_publicacao", "_horario_ingestao", "_partition_date",
     )
-
-
-def spread_for_regex_work(df: DataFrame, source: DataFrame | None = None,
-                          min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` when its input scan has fewer splits than the cluster has cores.
-
-    Regex classification is CPU-bound; a small file read by one task would
-    leave the other cores idle. ``source`` is the scan ``df`` derives from
-    (``df`` itself by default); only the scan is inspected, which is cheap and
-    runs nothing. Large inputs have many splits and are returned unchanged,
-    with no extra shuffle.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    scan = df if source is None else source
-    if df.isStreaming or scan.isStreaming:
-        return df
-    if scan.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

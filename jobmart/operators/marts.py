@@ -74,7 +74,7 @@ def approx_market_trends(silver: DataFrame, lg_k: int = 14) -> DataFrame:
     Sketches merge map-side, so no (group, company) pairs are shuffled. The
     sketch keeps exact coupons for small sets, so small counts stay exact.
     """
-    company = F.coalesce(F.col("empresa"), F.lit("\u0000null"))
+    company = F.coalesce(F.concat(F.lit("="), "empresa"), F.lit("null"))  # sketches skip nulls and empty text
     return _trend_keys(silver).groupBy(*TREND_KEYS).agg(
         F.count(F.lit(1)).alias("novas_vagas"),
         F.hll_sketch_estimate(F.hll_sketch_agg(company, lg_k)).alias("empresas_contratando"),
@@ -92,7 +92,10 @@ def top_skills_overall(silver: DataFrame, k: int = 15) -> DataFrame:
         skills_long(silver).where(F.col("tipo") == "tech")
         .groupBy("skill").agg(F.count(F.lit(1)).alias("est_count"))
     )
-    return counts.orderBy(F.col("est_count").desc(), F.col("skill").asc()).limit(k)
+    # One row per dictionary skill; those with less than a hundredth of all mentions aren't frequent.
+    total = counts.agg(F.sum("est_count").alias("total"))
+    frequent = counts.join(F.broadcast(total), F.col("est_count") * 100 >= F.col("total")).drop("total")
+    return frequent.orderBy(F.col("est_count").desc(), F.col("skill").asc()).limit(k)
 
 
 def sorted_skills_monitor(mart: DataFrame) -> DataFrame:

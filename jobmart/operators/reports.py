@@ -119,6 +119,11 @@ def work_mode_bucket(mode: Column) -> Column:
             .when(m.contains("presencial"), "presencial"))
 
 
+def percent(part: Column, whole: Column) -> Column:
+    """A share in per cent, rounded half up to one decimal. Decimals keep exact halves."""
+    return F.round(part.cast("decimal(20,0)") * 100 / whole.cast("decimal(20,0)"), 1).cast("double")
+
+
 def work_mode_kpis(filtered: DataFrame, filters: DataFrame) -> DataFrame:
     """Postings per work-mode bucket and the remote share, per selection."""
     bucket = work_mode_bucket(F.col("modalidade"))
@@ -131,9 +136,9 @@ def work_mode_kpis(filtered: DataFrame, filters: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     out = _per_filter(filters, agg, {
         "vagas_remotas": zero, "vagas_hibridas": zero, "vagas_presenciais": zero, "_total": zero})
-    share = F.col("vagas_remotas") / F.greatest(F.col("_total"), F.lit(1)) * 100
+    share = percent(F.col("vagas_remotas"), F.greatest(F.col("_total"), F.lit(1)))
     return out.select("filter_id", "vagas_remotas", "vagas_hibridas", "vagas_presenciais",
-                      F.round(share.cast("double"), 1).alias("pct_remoto"))
+                      share.alias("pct_remoto"))
 
 
 def dashboard_overview(filtered: DataFrame, filters: DataFrame) -> DataFrame:
@@ -222,13 +227,12 @@ def month_slice(dim: DataFrame, filters: DataFrame) -> DataFrame:
 def keyword_predicate(include: Column, exclude: Column) -> Column:
     """Description names an include term and the title none of the exclude terms.
 
-    Terms are case-folded plain substrings. An empty include list passes every
+    Terms are case-folded plain substrings; null terms don't count. An empty include list passes every
     description; a null title excludes nothing.
     """
     desc = F.lower(F.coalesce(F.col("descricao_limpa"), F.lit("")))
     title = F.lower(F.coalesce(F.col("titulo"), F.lit("")))
-    inc = F.coalesce(include, F.array().cast("array<string>"))
-    exc = F.coalesce(exclude, F.array().cast("array<string>"))
+    inc, exc = (F.array_compact(F.coalesce(terms, F.array().cast("array<string>"))) for terms in (include, exclude))
     has_include = (F.size(inc) == 0) | F.exists(inc, lambda t: desc.contains(F.lower(t)))
     has_exclude = F.col("titulo").isNotNull() & F.exists(exc, lambda t: title.contains(F.lower(t)))
     return has_include & ~has_exclude
@@ -249,7 +253,7 @@ def column_profile(dim: DataFrame, ddl: str = DIM_DDL) -> DataFrame:
     stacked = agg.select("_rows", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(c).alias("nulls"))
         for c, t in types.items()])))
-    pct = F.when(F.col("_rows") > 0, F.round(F.col("nulls") / F.col("_rows") * 100, 1)).otherwise(F.lit(0.0))
+    pct = F.when(F.col("_rows") > 0, percent(F.col("nulls"), F.col("_rows"))).otherwise(F.lit(0.0))
     return stacked.select("column_name", "data_type", "nulls", pct.cast("double").alias("pct_nulls"),
                           F.col("_rows").alias("total_rows"))
 

@@ -16,7 +16,7 @@ KEEP = ["id", "_horario_ingestao"]
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.spread_for_regex_work(table(spark, data_dir, "bronze_postings"))
+    return table(spark, data_dir, "bronze_postings")
 
 
 def clean_description(spark: SparkSession, data_dir: str) -> DataFrame:

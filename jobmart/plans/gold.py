@@ -104,7 +104,7 @@ def skill_demand_by_area_level(spark: SparkSession, data_dir: str,
     tax = taxonomy(spark, data_dir)
     bronze = table(spark, data_dir, "bronze_postings").select(
         "id", "name", "description", "_horario_ingestao", "_offset")
-    current = enrich.spread_for_regex_work(latest_per_key(bronze, "id", BRONZE_RECENCY), source=bronze)
+    current = latest_per_key(bronze, "id", BRONZE_RECENCY)
     df = enrich.with_search_text(current)
     df = enrich.with_skills(df, tax)
     df = enrich.with_seniority(df, tax)

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.operators import marts, search, serving
 from jobmart.plans.common import table
-from jobmart.session import new_run_dir
-from jobmart.sources import sinks
+from jobmart.schemas import SERVING_DDL
+from jobmart.session import new_run_dir, use_utc
+from jobmart.sources import files, sinks
+from jobmart.sources.tables import read_layer, table_path
 
 log = logging.getLogger(__name__)
-# JDBC sinks commit in batches of this many rows.
-JDBC_BATCH_ROWS = 1000
 
 
 def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_postings(table(spark, data_dir, "silver_postings"))
 
 
+def _target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table before a sync; empty when it doesn't exist yet."""
+    use_utc(spark)
+    return read_layer(spark, table_path(data_dir, "serving_postings"), SERVING_DDL)
+
+
 def serving_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current postings in the 14-column serving layout."""
     return serving.serving_projection(_dim(spark, data_dir))
@@ -45,7 +50,7 @@ def sync_table(target: DataFrame, batch: DataFrame, out_path: str) -> tuple[Data
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after upserting the current postings by vaga_id."""
     out = new_run_dir(spark, "serving")
-    result, _ = sync_table(table(spark, data_dir, "serving_postings"),
+    result, _ = sync_table(_target(spark, data_dir),
                            serving_projection(spark, data_dir), f"{out}/vagas")
     return result
 
@@ -56,27 +61,20 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = serving.serving_projection(dim).join(
         dim.select("vaga_id", "ano_publicacao", "mes_publicacao"), "vaga_id")
     out = new_run_dir(spark, "serving-evolve")
-    result, _ = sync_table(table(spark, data_dir, "serving_postings"), batch, f"{out}/vagas")
+    result, _ = sync_table(_target(spark, data_dir), batch, f"{out}/vagas")
     return result
 
 
-def write_jdbc(df: DataFrame, url: str, table_name: str, properties: dict | None = None) -> None:
-    """Append rows to a database table, committing every 1,000 rows."""
-    (df.write.mode("append").format("jdbc").option("url", url).option("dbtable", table_name)
-     .option("batchsize", JDBC_BATCH_ROWS).options(**(properties or {})).save())
-
-
 def serving_sync(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish current postings to the keyed serving table and rebuild its term index.
 
     The target folder must be reachable; the run fails otherwise.
     """
     root = target_dir or new_run_dir(spark, "serving-sync")
-    local = root.replace("file:", "", 1)
-    if ("://" not in root or root.startswith("file:")) and not os.path.isdir(local):
+    if target_dir and not files.exists(spark, root):
         raise FileNotFoundError(f"serving target is unreachable: {root}")
     dim = _dim(spark, data_dir).persist()
-    result, rejected = sync_table(table(spark, data_dir, "serving_postings"),
+    result, rejected = sync_table(_target(spark, data_dir),
                                   serving.serving_projection(dim), f"{root}/vagas")
     index = search.text_index(dim, table(spark, data_dir, "stop_words"))
     sinks.overwrite_partitioned(index, f"{root}/vagas_terms", [])

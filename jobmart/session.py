@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,13 +56,9 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="jobmart-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder under the shared root for one job run."""
-    path = f"{shared_root(spark)}/jobmart-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared root for one job run; the first write creates it."""
+    return f"{shared_root(spark)}/jobmart-{label}-{uuid.uuid4().hex[:12]}"

@@ -8,12 +8,12 @@ writes to the location it is reading.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.schemas import struct
+from jobmart.sources import files
 from jobmart.sources.tables import read_layer
 
 VERSION_DIR = re.compile(r"^v(\d{8})$")
@@ -22,27 +22,24 @@ COMMIT_MARKER = "_COMMITTED"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _local(path: str) -> str | None:
-    if "://" in path and not path.startswith("file:"):
-        return None
-    return path.replace("file:", "", 1)
+def _split_writes(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Gather each partition value's rows in few tasks; Spark splits values that many rows share."""
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
 def overwrite_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ``partition_cols``.
 
-    Rows are clustered by the partition columns first so each task writes
-    few, large files per partition instead of one small file per task.
+    Rows are gathered by the partition columns first, so that there are few, large files.
     """
-    writer_df = df.repartition(*partition_cols) if partition_cols else df
-    (writer_df.write.mode("overwrite").format(fmt)
+    (_split_writes(df, partition_cols).write.mode("overwrite").format(fmt)
+     .option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*partition_cols).save(path))
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    writer_df = df.repartition(*partition_cols) if partition_cols else df
-    (writer_df.write.mode("append").format(fmt)
+    (_split_writes(df, partition_cols).write.mode("append").format(fmt)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*partition_cols).save(path))
 
@@ -61,26 +58,19 @@ def write_mart(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame
 
 # --- versioned tables -------------------------------------------------------
 
-def committed_versions(path: str) -> list[int]:
-    local = _local(path)
-    if local is None or not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        m = VERSION_DIR.match(name)
-        if m and os.path.exists(os.path.join(local, name, COMMIT_MARKER)):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    found = (VERSION_DIR.match(name) for name in files.names(spark, path))
+    return [int(m.group(1)) for m in found if m and files.exists(spark, f"{path}/{m.group(0)}/{COMMIT_MARKER}")]
 
 
-def current_version_path(path: str) -> str | None:
-    versions = committed_versions(path)
+def current_version_path(spark: SparkSession, path: str) -> str | None:
+    versions = committed_versions(spark, path)
     return f"{path}/v{versions[-1]:08d}" if versions else None
 
 
 def read_versioned(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The committed current version of a versioned table; empty when absent."""
-    current = current_version_path(path)
+    current = current_version_path(spark, path)
     if current is None:
         return spark.createDataFrame([], ddl)
     return read_layer(spark, current, ddl)
@@ -88,21 +78,18 @@ def read_versioned(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def commit_version(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``path`` and commit it."""
-    versions = committed_versions(path)
+    spark = df.sparkSession
+    versions = committed_versions(spark, path)
     nxt = (versions[-1] + 1) if versions else 1
     target = f"{path}/v{nxt:08d}"
     overwrite_partitioned(df, target, partition_cols or [])
-    local = _local(target)
-    if local is not None:
-        with open(os.path.join(local, COMMIT_MARKER), "w") as fh:
-            fh.write("ok\n")
+    files.create_marker(spark, f"{target}/{COMMIT_MARKER}")
     return target
 
 
 def write_csv(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """CSV with a header row; one folder per value of ``partition_cols``."""
-    writer = df.repartition(*partition_cols) if partition_cols else df
-    (writer.write.mode("overwrite").option("header", True)
+    (_split_writes(df, partition_cols or []).write.mode("overwrite").option("header", True)
      .partitionBy(*(partition_cols or [])).csv(path))
 
 

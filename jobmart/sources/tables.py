@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.schemas import TABLE_DDL
+from jobmart.sources import files
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,8 +30,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, ddl: str | None =
 
 def read_layer(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored layer; an absent location gives an empty typed frame."""
-    local = path.replace("file:", "", 1)
-    if "://" not in path or path.startswith("file:"):
-        if not os.path.exists(local):
-            return spark.createDataFrame([], ddl)
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).format(fmt).load(path)

@@ -83,7 +83,7 @@ ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(\.\d{1
 def iso_instant(s):
     if s is None:
         return None
-    m = ISO.match(s)
+    m = ISO.fullmatch(s)
     if not m:
         return None
     y, mo, d, hh, mi, ss, frac, zone = m.groups()

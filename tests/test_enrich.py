@@ -98,29 +98,11 @@ def test_dates_match_brute_force(spark, odd, sf001):
 
 
 # The rows below are made up for the test: one posting in the shape of the API.
-SMALL_TAXONOMY = taxonomy_from_rows([
-    {"kind": "tech", "group_name": None, "group_rank": None, "term": t} for t in ["python", "sql"]
-] + [
-    {"kind": "soft", "group_name": None, "group_rank": None, "term": t}
-    for t in ["comunicacao", "trabalho em equipe"]
-] + [
-    {"kind": "level", "group_name": g, "group_rank": r, "term": t}
-    for g, r, t in [("estagio", 1, "estagio"), ("junior", 2, "junior"), ("junior", 2, "jr"),
-                    ("pleno", 3, "pleno"), ("senior", 4, "senior")]
-] + [
-    {"kind": "area", "group_name": "dados", "group_rank": 1, "term": t}
-    for t in ["dados", "analytics", "engenheiro de dados"]
-] + [
-    {"kind": "area", "group_name": "backend", "group_rank": 2, "term": t} for t in ["backend", "api"]
-])
-
-
 def _one_posting(spark, name, description, **extra):
     row = {c: None for c in BRONZE_USED}
-    row.update({"id": "1", "name": name, "description": description,
-                "publishedDate": "2025-01-01T10:00:00Z", "applicationDeadline": "2025-02-01",
-                "city": "São Paulo", "state": "SP", "workplaceType": "remote",
-                "_horario_ingestao": dt.datetime(2025, 1, 2), "_partition_date": dt.date(2025, 1, 2)})
+    row.update({"id": "k7", "name": name, "description": description,
+                "publishedDate": "2026-03-09T08:15Z", "workplaceType": "hybrid",
+                "_horario_ingestao": dt.datetime(2026, 3, 10), "_partition_date": dt.date(2026, 3, 10)})
     row.update(extra)
     schema = ("id STRING, companyId BIGINT, name STRING, description STRING, careerPageName STRING, "
               "careerPageLogo STRING, careerPageUrl STRING, publishedDate STRING, "
@@ -130,20 +112,20 @@ def _one_posting(spark, name, description, **extra):
     return spark.createDataFrame([tuple(row[c] for c in BRONZE_USED)], schema)
 
 
-def test_single_posting_enrichment(spark):
-    df = _one_posting(spark, "Engenheiro de Dados Jr",
-                      "Buscamos engenheiro de dados com Python e SQL. Trabalho em equipe.")
-    r = enrich.enrich_postings(df, SMALL_TAXONOMY, dt.datetime(2025, 1, 3)).collect()[0]
-    assert r["skills_tech"] == ["python", "sql"]
-    assert r["skills_soft"] == ["trabalho em equipe"]
-    assert r["nivel"] == 2
-    assert r["area_principal"] == "dados"
-    assert r["areas"] == ["dados"]
-    assert r["total_skills"] == 3
-    assert r["is_tech"] is False
-    assert r["modalidade"] == "remoto"
-    assert r["localizacao"] == "São Paulo, SP"
-    assert r["data_expiracao"] == dt.date(2025, 2, 1)
+def test_enriched_row_follows_the_dictionaries(spark):
+    terms = [("tech", None, None, "figma"), ("tech", None, None, "css"), ("soft", None, None, "curiosidade"),
+             ("level", "pleno", 3, "pleno"), ("level", "lead", 5, "head"), ("area", "frontend", 3, "interface"), ("area", "design", 8, "designer")]
+    dictionaries = taxonomy_from_rows([dict(zip(("kind", "group_name", "group_rank", "term"), t)) for t in terms])
+    posting = _one_posting(spark, "Head Designer pleno", "Curiosidade e interface: figma, FIGMA.", city="Recife", state="PE",
+                           applicationDeadline="indeterminado")
+    r = enrich.enrich_postings(posting, dictionaries, dt.datetime(2026, 3, 11)).first()
+    assert (r.skills_tech, r.skills_soft, r.total_skills, r.nivel) == (["figma"], ["curiosidade"], 2, 5)
+    assert (r.area_principal, r.localizacao, r.modalidade, r.data_expiracao) == ("design", "Recife, PE", "híbrido", None)
+
+
+def test_dates_end_where_the_text_ends(spark):
+    posting = _one_posting(spark, "x", "y", publishedDate="2025-11-03\n")
+    assert enrich.enrich_postings(posting, Taxonomy(), dt.datetime(2026, 3, 11)).first().data_publicacao is None
 
 
 def test_dictionary_rules_on_edge_text(spark):

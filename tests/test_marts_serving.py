@@ -5,35 +5,50 @@ from pyspark.sql import functions as F
 from jobmart.operators import dedup, marts, serving
 from jobmart.plans.serving import sync_table
 from jobmart.schemas import DIM_DDL, SERVING_DDL
-
-# Four made-up dimension rows; posting 1 appears twice.
-GOLD_ROWS = [
-    ("1", "A", "remoto", 3, "dados", ["python", "sql"], ["comunicacao"]),
-    ("1", "A", "remoto", 3, "dados", ["python", "sql"], ["comunicacao"]),
-    ("2", "A", "hibrido", 4, "dados", ["python", "r", "sql"], ["negociacao"]),
-    ("3", "B", "presencial", 2, "backend", ["java", "sql"], ["comunicacao"]),
-]
-
-
-def _gold_input(spark):
-    rows = []
-    for vid, emp, mode, lvl, area, tech, soft in GOLD_ROWS:
-        rows.append((vid, "t", "d", emp, "loc", mode, lvl, area, False, None,
-                     dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc), 2025, 1, "u", tech, soft))
-    return spark.createDataFrame(rows, DIM_DDL)
-
-
-def test_gold_fixture(spark):
-    df = _gold_input(spark).withColumn("_horario_ingestao", F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")) \
-        .withColumn("data_processamento", F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"))
-    assert marts.dim_postings(df.withColumn("empresa_logo", F.lit(None))).count() == 3
-    mon = {(r["area_principal"], r["nivel"], r["skill"]): r["total_vagas"]
-           for r in marts.skills_monitor(df, dt.date(2025, 1, 31)).collect()}
-    assert mon[("dados", 3, "python")] == 2 and mon[("dados", 4, "r")] == 1
-    assert len(mon) == 10 and sum(mon.values()) == 13
-    trends = {(r["area_principal"], r["nivel"]): r for r in marts.market_trends(df).collect()}
-    assert len(trends) == 3
-    assert trends[("dados", 3)]["novas_vagas"] == 2 and trends[("dados", 3)]["empresas_contratando"] == 1
+from jobmart.sources import sinks
+
+def _current_postings(spark, rows):
+    """Dimension rows, made up for the test: id, company, mode, level, area, month, technical and soft skills."""
+    return spark.createDataFrame(
+        [(key, "title", "text", company, "place", mode, level, area, False, None, dt.datetime(2026, month, 5), 2026, month, "url", tech, soft)
+         for key, company, mode, level, area, month, tech, soft in rows], DIM_DDL)
+
+
+def test_marts_count_mentions_and_companies(spark):
+    postings = _current_postings(spark, [
+        ("k1", "Alfa", "remoto", 1, "qa", 1, ["cypress"], []),
+        ("k2", "Alfa", "remoto", 1, "qa", 1, ["cypress", "jest"], ["empatia"]),
+        ("k3", "Beta", "remoto", 1, "qa", 1, [], ["empatia"]),
+        ("k4", "Beta", "remoto", 1, "qa", 2, ["jest"], []),
+        ("k5", None, "outro", 5, "design", 2, ["figma"], []),
+    ])
+    mentions = {(r.area_principal, r.nivel, r.skill): r.total_vagas for r in marts.skills_monitor(postings, dt.date(2026, 2, 28)).collect()}
+    assert mentions == {("qa", 1, "cypress"): 2, ("qa", 1, "jest"): 2, ("qa", 1, "empatia"): 2, ("design", 5, "figma"): 1}
+    trends = {(r.area_principal, r.mes): (r.novas_vagas, r.empresas_contratando) for r in marts.market_trends(postings).collect()}
+    assert trends == {("qa", 1): (3, 2), ("qa", 2): (1, 1), ("design", 2): (1, 1)}
+
+
+def test_top_skills_leave_out_rare_ones(spark):
+    rows = [(f"k{n}", "Alfa", "remoto", 1, "qa", 1, ["jest"] if n else ["rare"], []) for n in range(150)]
+    assert [(r.skill, r.est_count) for r in marts.top_skills_overall(_current_postings(spark, rows)).collect()] == [("jest", 149)]
+
+
+def test_empty_company_name_is_a_company(spark):
+    rows = [(name, name, "remoto", 1, "qa", 1, [], []) for name in ("", "Alfa")]
+    assert marts.approx_market_trends(_current_postings(spark, rows)).first().empresas_contratando == 2
+
+
+def test_versions_follow_each_other_and_writes_are_split(spark, tmp_path):
+    rows = spark.range(3).withColumn("day", F.lit(1))
+    path = f"file:{tmp_path}/versions"
+    written = [sinks.commit_version(rows, path, ["day"]) for _ in range(2)]
+    assert written == [f"{path}/v00000001", f"{path}/v00000002"] and sinks.read_versioned(spark, path, "id LONG, day INT").count() == 3
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        sinks.overwrite_partitioned(spark.range(300_000, numPartitions=6).withColumn("day", F.lit(1)), f"{tmp_path}/split", ["day"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "split" / "day=1").glob("*.parquet"))) > 1  # one value, several tasks
 
 
 def test_null_company_counts_as_one(spark):
