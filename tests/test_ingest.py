@@ -178,8 +178,8 @@ def test_day_snapshot_reads_one_partition(spark, sf001):
 def test_incremental_load_loses_and_repeats_nothing(spark, sf001, tmp_path):
     """Two batches share a load time; the second stops before its marks are saved and runs again later."""
     pages, marks = read_table(spark, sf001, "feed_pages"), read_table(spark, sf001, "source_marks").limit(0)
-    sources = [r.source for r in pages.select("source").distinct().orderBy("source").collect()]
-    batches = [pages.where(F.col("source") == sources[0]), pages.where(F.col("source") != sources[0])]
+    records = read_feed_pages(pages).groupBy("page_id").count().orderBy(F.desc("count"), "page_id").limit(2).collect()
+    batches = [pages.where(F.col("page_id") == r.page_id) for r in records]
     bronze, now = f"{tmp_path}/bronze", dt.datetime(2026, 2, 1, 6)
     load = lambda k, at: ingestion.incremental_load(batches[k], marks, bronze, f"{tmp_path}/marks", at, f"{tmp_path}/staged").count()
     sizes = [load(0, now), load(1, now)]
