@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import iso_instant
+from jobmart.operators.dedup import latest_per_key
 from jobmart.schemas import BRONZE_DDL, column_names
+from jobmart.sources.feed import page_records
 
 BRONZE_COLUMNS = column_names(BRONZE_DDL)
 # A run stops at this many consecutive stale records.
@@ -179,3 +181,46 @@ def marks_as_source_rows(marks: DataFrame) -> DataFrame:
         F.struct(F.col("mode").alias("modo"), F.lit(None).cast("string").alias("delta_path"),
                  F.lit(None).cast("string").alias("particao")).alias("metadata"),
     )
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Feed records without a valid publication date, each with the reason in ``motivo``."""
+    missing = F.coalesce(F.col("publishedDate") == "", F.lit(True))
+    return (records.where(iso_instant(F.col("publishedDate")).isNull())
+            .withColumn("motivo", F.when(missing, "sem_data").otherwise("data_invalida")))
+
+
+def load_audit(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Pages and records of each collection run, and how many of them are of no use."""
+    run = ["source", "run_id"]
+    received = pages.groupBy(*run).agg(
+        F.count(F.lit(1)).alias("paginas"), F.count_if(page_records(F.col("body")).isNull()).alias("paginas_sem_dados"))
+    valid = iso_instant(F.col("publishedDate")).isNotNull()
+    missing = F.coalesce(F.col("publishedDate") == "", F.lit(True))
+    found = records.groupBy(*run).agg(
+        F.count(F.lit(1)).alias("registros"), F.count_if(missing).alias("sem_data"),
+        F.count_if(~missing & ~valid).alias("data_invalida"), F.count_distinct(F.when(valid, F.col("id"))).alias("vagas"))
+    counts = ["registros", "sem_data", "data_invalida", "vagas"]
+    return received.join(found, run, "left").select(
+        *run, "paginas", "paginas_sem_dados", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def posting_history(bronze: DataFrame) -> DataFrame:
+    """One row per version of a posting's content, with the period in which it held.
+
+    Of the rows that a load stored for a posting only the last counts. What is left of
+    one posting is a row a load, however often it was stored.
+    """
+    fields = BRONZE_COLUMNS[:19]
+    loads = latest_per_key(bronze.select(*fields, "_horario_ingestao", "_offset"), ["id", "_horario_ingestao"], ["_offset"])
+    posting = Window.partitionBy("id")
+    in_time = posting.orderBy("_horario_ingestao")
+    content = F.struct(*fields)
+    seen = loads.withColumns({
+        "_same": content.eqNullSafe(F.lag(content).over(in_time)), "_before": F.lag("_horario_ingestao").over(in_time),
+        "_last": F.max("_horario_ingestao").over(posting)})
+    versions = seen.where(~F.col("_same"))
+    return versions.select(
+        "id", F.row_number().over(in_time).alias("versao"), F.col("_horario_ingestao").alias("valido_de"),
+        F.lead("_horario_ingestao").over(in_time).alias("valido_ate"),
+        F.coalesce(F.lead("_before").over(in_time), "_last").alias("visto_em"), *fields[1:])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.dedup import SILVER_RECENCY, latest_per_key, number_rows
@@ -127,3 +127,53 @@ def skill_penetration(dim: DataFrame) -> DataFrame:
         named["area_principal"], "tipo", "skill", "vagas", "area_vagas",
         (F.col("vagas") / F.col("area_vagas") * 100).alias("share"),
     )
+
+
+def skill_pairs(dim: DataFrame) -> DataFrame:
+    """How often two technical skills are asked for together, against either alone.
+
+    A posting's list is short, so its pairs are made within the row and counted
+    before the shuffle. ``lift`` is above 1 where two skills meet more often than by chance.
+    """
+    named = F.array_distinct(F.filter("skills_tech", lambda s: s.isNotNull() & (s != "")))
+    skills = dim.select(named.alias("named")).select("named", F.explode("named").alias("skill"))
+    postings = skills.groupBy("skill").agg(F.count(F.lit(1)).alias("skill_vagas"))
+    pairs = (skills.select("skill", F.explode(F.array_remove("named", F.col("skill"))).alias("skill_associada"))
+             .groupBy("skill", "skill_associada").agg(F.count(F.lit(1)).alias("vagas")))
+    other = postings.select(F.col("skill").alias("skill_associada"), F.col("skill_vagas").alias("outras_vagas"))
+    total = dim.agg(F.count(F.lit(1))).scalar()
+    return pairs.join(postings, "skill").join(other, "skill_associada").select(
+        "skill", "skill_associada", "vagas", (F.col("vagas") / F.col("skill_vagas")).alias("confianca"),
+        (F.col("vagas").cast("double") * total / (F.col("skill_vagas").cast("double") * F.col("outras_vagas"))).alias("lift"))
+
+
+def seniority_review_agreement(dim: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How often the classified level equals the latest reviewed one, by area and month of the review."""
+    latest = F.max(F.struct("reviewed_at", "review_id", "nivel_revisado"))
+    labels = reviews.where(F.col("nivel_revisado").isNotNull()).groupBy("vaga_id").agg(latest.alias("label"))
+    reviewed = dim.select("vaga_id", "area_principal", "nivel").join(labels, "vaga_id")
+    counts = reviewed.groupBy(
+        "area_principal", F.year("label.reviewed_at").alias("ano"), F.month("label.reviewed_at").cast("tinyint").alias("mes"),
+    ).agg(F.count(F.lit(1)).alias("revisadas"), F.count_if(F.col("nivel") == F.col("label.nivel_revisado")).alias("concordantes"))
+    return counts.withColumn("pct_concordancia", F.col("concordantes") / F.col("revisadas") * 100)
+
+
+def company_monthly_trend(dim: DataFrame, k: int = 50) -> DataFrame:
+    """Postings a month of the ``k`` companies with the most, and the change from the month before.
+
+    Every company gets all months between the first and the last publication of any.
+    """
+    counts = (dim.where(F.col("data_publicacao").isNotNull())
+              .groupBy("empresa", F.trunc("data_publicacao", "MM").alias("month")).agg(F.count(F.lit(1)).alias("vagas")))
+    largest = (counts.groupBy("empresa").agg(F.sum("vagas").alias("total"))
+               .orderBy(F.desc("total"), F.asc_nulls_last("empresa")).limit(k))
+    span = largest.select("empresa", counts.agg(F.min("month")).scalar().alias("first"), counts.agg(F.max("month")).scalar().alias("last"))
+    months = span.select("empresa", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    there = counts.select(F.col("empresa").alias("company"), F.col("month").alias("published"), "vagas")
+    filled = months.join(there, F.col("empresa").eqNullSafe(F.col("company")) & (F.col("month") == F.col("published")), "left")
+    filled = filled.select("empresa", "month", F.coalesce("vagas", F.lit(0)).cast("bigint").alias("vagas"))
+    before = F.lag("vagas").over(Window.partitionBy("empresa").orderBy("month"))
+    change = filled.withColumn("before", before).withColumn("variacao", F.col("vagas") - F.col("before"))
+    return change.select(
+        "empresa", F.year("month").alias("ano"), F.month("month").cast("tinyint").alias("mes"), "vagas", "variacao",
+        F.when(F.col("before") > 0, F.col("variacao") / F.col("before") * 100).alias("variacao_pct"))

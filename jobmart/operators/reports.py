@@ -8,6 +8,8 @@ so a selection that matches most postings never lands in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,22 +43,25 @@ def normalise_filters(filters: DataFrame) -> DataFrame:
     )
 
 
-def facet_predicate() -> Column:
-    """AND of the facets that apply; a null facet lets every posting through."""
+def facet_predicate(columns: list[str]) -> Column:
+    """AND of the facets that apply; a null facet lets every posting through, as does one whose column is absent."""
     pub_day = F.to_date("data_publicacao")
-    return (
-        (F.col("f_area").isNull() | (F.col("area_principal") == F.col("f_area")))
-        & (F.col("f_codes").isNull() | F.coalesce(F.array_contains("f_codes", F.col("nivel").cast("int")), F.lit(False)))
-        & (F.col("f_modes").isNull() | F.coalesce(F.array_contains("f_modes", F.col("modalidade")), F.lit(False)))
-        & (F.col("f_start").isNull() | F.coalesce(pub_day.between(F.col("f_start"), F.col("f_end")), F.lit(False)))
-        & (F.col("f_companies").isNull() | F.coalesce(F.array_contains("f_companies", F.col("empresa")), F.lit(False)))
-    )
+    facets = {
+        "area_principal": ("f_area", F.col("area_principal") == F.col("f_area")),
+        "nivel": ("f_codes", F.array_contains("f_codes", F.col("nivel").cast("int"))),
+        "modalidade": ("f_modes", F.array_contains("f_modes", F.col("modalidade"))),
+        "data_publicacao": ("f_start", pub_day.between(F.col("f_start"), F.col("f_end"))),
+        "empresa": ("f_companies", F.array_contains("f_companies", F.col("empresa"))),
+    }
+    applied = [F.col(choice).isNull() | F.coalesce(passes, F.lit(False))
+               for column, (choice, passes) in facets.items() if column in columns]
+    return reduce(Column.__and__, applied, F.lit(True))
 
 
 def filtered_with_selection(postings: DataFrame, filters: DataFrame) -> DataFrame:
     """Postings joined to every selection they pass, with the selection's f_ columns."""
     selections = broadcast_if_small(normalise_filters(filters))
-    return postings.join(selections, facet_predicate(), "inner")
+    return postings.join(selections, facet_predicate(postings.columns), "inner")
 
 
 def facet_filter(postings: DataFrame, filters: DataFrame) -> DataFrame:
@@ -217,6 +222,13 @@ def export_rows(searched: DataFrame) -> DataFrame:
     return searched.select("filter_id", *cols)
 
 
+def expiring_postings(filtered: DataFrame, days: int = 30) -> DataFrame:
+    """Filtered postings that stop taking applications within ``days`` days of the selection's report day."""
+    left = F.date_diff("data_expiracao", "f_as_of")
+    return filtered.withColumn("dias_restantes", left).where(F.col("dias_restantes").between(0, days)).select(
+        "filter_id", "vaga_id", "titulo", "empresa", "area_principal", "nivel", "url", "data_expiracao", "dias_restantes")
+
+
 def month_slice(dim: DataFrame, filters: DataFrame) -> DataFrame:
     """Current postings published in each selection's month (any year)."""
     months = broadcast_if_small(filters.where(F.col("mes").isNotNull()).select("filter_id", "mes"))

@@ -114,6 +114,22 @@ def skill_demand_by_area_level(spark: SparkSession, data_dir: str,
     return marts.skills_monitor(postings, reference_day)
 
 
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technical skills that current postings name together."""
+    return marts.skill_pairs(marts.dim_postings(table(spark, data_dir, "silver_postings")))
+
+
+def seniority_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviewed postings whose classified level the reviewer confirms."""
+    dim = marts.dim_postings(table(spark, data_dir, "silver_postings"))
+    return marts.seniority_review_agreement(dim, table(spark, data_dir, "posting_reviews"))
+
+
+def company_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly postings of the 50 largest hiring companies."""
+    return marts.company_monthly_trend(marts.dim_postings(table(spark, data_dir, "silver_postings")))
+
+
 # Reference SQL (DuckDB dialect, over the input tables as views) stating what
 # the queries above return; the tests compare each query with it.
 CURRENT_SILVER_SQL = """
@@ -175,3 +191,41 @@ SELECT n.area_principal, n.tipo, n.skill, count(*) AS vagas, s.area_vagas,
 FROM named n JOIN sizes s ON n.area_principal IS NOT DISTINCT FROM s.area_principal
 GROUP BY n.area_principal, n.tipo, n.skill, s.area_vagas
 """
+
+SKILL_PAIRS_SQL = f"""
+WITH dim AS ({DIM_POSTINGS_SQL}),
+named AS (SELECT DISTINCT vaga_id, skill FROM dim, unnest(skills_tech) AS t(skill) WHERE skill <> ''),
+alone AS (SELECT skill, count(*) AS n FROM named GROUP BY skill)
+SELECT a.skill, b.skill AS skill_associada, count(*) AS vagas, count(*) / min(x.n) AS confianca,
+       count(*) * (SELECT count(*) FROM dim) / (min(x.n) * min(y.n)) AS lift
+FROM named a JOIN named b ON a.vaga_id IS NOT DISTINCT FROM b.vaga_id AND a.skill <> b.skill
+JOIN alone x ON x.skill = a.skill JOIN alone y ON y.skill = b.skill
+GROUP BY a.skill, b.skill
+"""
+
+SENIORITY_REVIEW_AGREEMENT_SQL = f"""
+WITH label AS (
+  SELECT * FROM posting_reviews WHERE nivel_revisado IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vaga_id ORDER BY reviewed_at DESC, review_id DESC) = 1)
+SELECT area_principal, CAST(year(timezone('UTC', reviewed_at)) AS INTEGER) AS ano,
+       CAST(month(timezone('UTC', reviewed_at)) AS TINYINT) AS mes, count(*) AS revisadas,
+       count(*) FILTER (nivel = nivel_revisado) AS concordantes,
+       count(*) FILTER (nivel = nivel_revisado) / count(*) * 100 AS pct_concordancia
+FROM ({DIM_POSTINGS_SQL}) JOIN label USING (vaga_id) GROUP BY ALL
+"""
+
+COMPANY_MONTHLY_TREND_SQL = f"""
+WITH dated AS (
+  SELECT empresa, date_trunc('month', timezone('UTC', data_publicacao)) AS m
+  FROM ({DIM_POSTINGS_SQL}) WHERE data_publicacao IS NOT NULL),
+largest AS (SELECT empresa FROM dated GROUP BY empresa ORDER BY count(*) DESC, empresa ASC NULLS LAST LIMIT 50),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM dated),
+filled AS (
+  SELECT l.empresa, months.m, count(d.m) AS vagas
+  FROM largest l CROSS JOIN months LEFT JOIN dated d ON d.empresa IS NOT DISTINCT FROM l.empresa AND d.m = months.m
+  GROUP BY l.empresa, months.m),
+changed AS (SELECT *, lag(vagas) OVER (PARTITION BY empresa ORDER BY m) AS b FROM filled)
+SELECT empresa, CAST(year(m) AS INTEGER) AS ano, CAST(month(m) AS TINYINT) AS mes, vagas, vagas - b AS variacao,
+       CASE WHEN b > 0 THEN (vagas - b) / b * 100 END AS variacao_pct
+FROM changed
+"""

@@ -108,9 +108,16 @@ def filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reports.export_rows(_searched(spark, data_dir))
     out = new_run_dir(spark, "export")
     sinks.write_csv(rows, f"{out}/csv", ["filter_id"])
+    selections = [f"filter_id={r.filter_id}" for r in _filters(spark, data_dir).select("filter_id").distinct().collect()]
+    sinks.add_empty_csv(spark, f"{out}/csv", selections, rows.columns[1:])
     return rows
 
 
+def expiring_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current postings of each selection whose deadline is within 30 days of its report day."""
+    return reports.expiring_postings(_filtered(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null profile of every column of the posting dimension."""
     return reports.column_profile(marts.dim_postings(table(spark, data_dir, "silver_postings")))
@@ -247,3 +254,10 @@ SELECT l.layer, coalesce(n, 0) AS file_count,
        m AS last_update, coalesce(n, 0) > 0 AS "exists"
 FROM layers l LEFT JOIN agg USING (layer)
 """
+
+
+EXPIRING_POSTINGS_SQL = FILTERED_POSTINGS_SQL + """
+SELECT filter_id, vaga_id, titulo, empresa, area_principal, nivel, url, data_expiracao,
+       CAST(data_expiracao - f_as_of AS INTEGER) AS dias_restantes
+FROM filtered WHERE data_expiracao BETWEEN f_as_of AND f_as_of + 30
+"""

@@ -21,7 +21,9 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(x.getPath().getName() for x in store.listStatus(location)) if store.exists(location) else []
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it is there already."""
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file; fails if it is there already."""
     store, location = _open(spark, path)
-    store.create(location, False).close()
+    target = store.create(location, False)
+    target.write(bytearray(text.encode()))
+    target.close()

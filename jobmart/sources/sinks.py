@@ -83,7 +83,7 @@ def commit_version(df: DataFrame, path: str, partition_cols: list[str] | None =
     nxt = (versions[-1] + 1) if versions else 1
     target = f"{path}/v{nxt:08d}"
     overwrite_partitioned(df, target, partition_cols or [])
-    files.create_marker(spark, f"{target}/{COMMIT_MARKER}")
+    files.create(spark, f"{target}/{COMMIT_MARKER}")
     return target
 
 
@@ -93,11 +93,17 @@ def write_csv(df: DataFrame, path: str, partition_cols: list[str] | None = None)
      .partitionBy(*(partition_cols or [])).csv(path))
 
 
+def add_empty_csv(spark: SparkSession, path: str, folders: list[str], columns: list[str]) -> None:
+    """Give each of ``folders`` that a partitioned CSV write left out a file with just the header row."""
+    for folder in sorted(set(folders) - set(files.names(spark, path))):
+        files.create(spark, f"{path}/{folder}/part-00000.csv", ",".join(columns) + "\n")
+
+
 def ddl_of(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 __all__ = [
     "overwrite_partitioned", "append_partitioned", "write_mart", "read_back", "read_versioned",
-    "commit_version", "current_version_path", "write_csv", "struct", "ddl_of",
+    "commit_version", "current_version_path", "write_csv", "add_empty_csv", "struct", "ddl_of",
 ]

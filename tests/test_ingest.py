@@ -186,3 +186,28 @@ def test_incremental_load_loses_and_repeats_nothing(spark, sf001, tmp_path):
     assert min(sizes) > 0 and spark.read.parquet(bronze).count() == sum(sizes)
     load(1, now + dt.timedelta(hours=5))
     assert spark.read.parquet(bronze).count() == sum(sizes)
+
+
+# Page bodies below are made up for the test.
+def test_page_bodies_of_wrong_types_and_shapes(spark):
+    whole = '{"data":[{"id":1,"name":"a"},5,{"id":true,"name":123,"city":{"x":1},"companyId":"t"},null,{"id":"z","name":"b"}]}'
+    bodies = [whole, whole + " junk", whole + "] junk", whole + "," + whole, '{"data":{"id":1}}', '{"data":[]}', "[1]", "", None]
+    pages = _pages(spark, [(i, "board", 1, "full", 0, dt.datetime(2025, 1, 1), 200, body) for i, body in enumerate(bodies)])
+    records = read_feed_pages(pages)
+    assert [(r.page_id, r.position, r.id, r.name, r.city, r.companyId) for r in records.orderBy("page_id", "position").collect()] == [
+        (0, 0, "1", "a", None, None), (0, 1, None, None, None, None), (0, 2, None, None, None, None),
+        (0, 3, None, None, None, None), (0, 4, "z", "b", None, None)]
+    audit = ingest.load_audit(pages, records).first()
+    assert (audit.paginas, audit.paginas_sem_dados, audit.registros, audit.sem_data, audit.data_invalida, audit.vagas) == (9, 7, 5, 5, 0, 0)
+
+
+def test_load_audit_adds_up(spark, sf001, odd):
+    for folder in (sf001, odd):
+        pages = read_table(spark, folder, "feed_pages")
+        records = read_feed_pages(pages)
+        runs = ingest.load_audit(pages, records).collect()
+        rejected = sum(r.sem_data + r.data_invalida for r in runs)
+        assert sum(r.paginas for r in runs) == pages.count()
+        assert sum(r.registros for r in runs) == records.count()
+        assert sum(r.registros for r in runs) - rejected == ingest.validate_published(records).count()
+        assert rejected == ingest.rejected_records(records).count()

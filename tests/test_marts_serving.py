@@ -97,3 +97,19 @@ def test_schema_evolution_adds_null_columns(spark):
     out = {r["vaga_id"]: r for r in serving.upsert(target, batch).collect()}
     assert out["1"]["ano_publicacao"] is None and out["2"]["mes_publicacao"] == 3
     assert serving.upsert(target, batch).columns[-2:] == ["ano_publicacao", "mes_publicacao"]
+
+
+def test_selection_without_matches_gets_a_header(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a")], "filter_id LONG, titulo STRING")
+    sinks.write_csv(rows, f"{tmp_path}/csv", ["filter_id"])
+    sinks.add_empty_csv(spark, f"{tmp_path}/csv", ["filter_id=1", "filter_id=2"], ["titulo"])
+    read = lambda key: spark.read.option("header", True).csv(f"{tmp_path}/csv/filter_id={key}")
+    assert (read(1).count(), read(2).count(), read(2).columns) == (1, 0, ["titulo"])
+
+
+def test_facet_without_its_column_is_skipped(spark, sf001):
+    from jobmart.operators import reports
+    from jobmart.sources.tables import read_table
+    filters = read_table(spark, sf001, "report_filters")
+    postings = spark.createDataFrame([("k", "nowhere")], "vaga_id STRING, local STRING")
+    assert reports.facet_filter(postings, filters).count() == filters.count()
