@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +17,18 @@ from jobmart.sources.feed import page_records
 BRONZE_COLUMNS = column_names(BRONZE_DDL)
 # A run stops at this many consecutive stale records.
 STALE_RUN_LIMIT = 10
-# Config tables joined by broadcast are checked against this row bound.
-MAX_BROADCAST_ROWS = 100_000
+# Rows of a side table that are broadcast at once.
+BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint a side table only after checking it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def join_in_broadcasts(rows: DataFrame, side: DataFrame, key: str, condition: Column) -> DataFrame:
+    """Inner join on a condition that isn't an equality, with a side table of any size.
+
+    The side is broadcast in parts of about ``BROADCAST_ROWS`` rows, dealt by ``key``.
+    """
+    parts = max(1, math.ceil(side.count() / BROADCAST_ROWS))
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    return reduce(DataFrame.unionAll, [rows.join(F.broadcast(side.where(part == n)), condition) for n in range(parts)])
 
 
 def validate_published(records: DataFrame) -> DataFrame:
@@ -38,8 +43,7 @@ def marks_table(source_marks: DataFrame) -> DataFrame:
 
 
 def with_marks(valid: DataFrame, source_marks: DataFrame) -> DataFrame:
-    marks = broadcast_if_small(marks_table(source_marks))
-    return valid.join(marks, "source", "left")
+    return valid.join(marks_table(source_marks), "source", "left")
 
 
 def _keep_incremental(modo: Column, mark: Column, published: Column) -> Column:

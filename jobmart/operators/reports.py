@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.operators.ingest import broadcast_if_small
+from jobmart.operators.ingest import join_in_broadcasts
 from jobmart.operators.labels import label_code, seniority_label
 from jobmart.schemas import DIM_DDL, column_names
 
@@ -60,8 +60,7 @@ def facet_predicate(columns: list[str]) -> Column:
 
 def filtered_with_selection(postings: DataFrame, filters: DataFrame) -> DataFrame:
     """Postings joined to every selection they pass, with the selection's f_ columns."""
-    selections = broadcast_if_small(normalise_filters(filters))
-    return postings.join(selections, facet_predicate(postings.columns), "inner")
+    return join_in_broadcasts(postings, normalise_filters(filters), "filter_id", facet_predicate(postings.columns))
 
 
 def facet_filter(postings: DataFrame, filters: DataFrame) -> DataFrame:
@@ -71,15 +70,18 @@ def facet_filter(postings: DataFrame, filters: DataFrame) -> DataFrame:
 
 def _per_filter(filters: DataFrame, agg: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Every selection gets a row; selections without postings get the defaults."""
-    ids = broadcast_if_small(filters.select("filter_id"))
-    joined = agg.join(ids, "filter_id", "right")
+    joined = filters.select("filter_id").join(agg, "filter_id", "left")
     return joined.select("filter_id", *[F.coalesce(F.col(c), d).alias(c) for c, d in defaults.items()])
 
 
 def kpi_summary(filtered: DataFrame, filters: DataFrame) -> DataFrame:
     """Headline counts and the publication date range per selection."""
+    return _headline(filtered.groupBy("filter_id").agg(*_kpi_counts()), filters)
+
+
+def _kpi_counts() -> list[Column]:
     day = F.to_date("data_publicacao")
-    agg = filtered.groupBy("filter_id").agg(
+    return [
         F.count(F.lit(1)).alias("total_vagas"),
         F.count_distinct(F.struct("empresa")).alias("empresas"),
         F.count_distinct(F.struct("area_principal")).alias("areas_distintas"),
@@ -87,7 +89,10 @@ def kpi_summary(filtered: DataFrame, filters: DataFrame) -> DataFrame:
         F.count_if(F.col("aceita_pcd")).alias("vagas_pcd"),
         F.date_format(F.min(day), "dd/MM/yyyy").alias("data_min"),
         F.date_format(F.max(day), "dd/MM/yyyy").alias("data_max"),
-    )
+    ]
+
+
+def _headline(agg: DataFrame, filters: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     return _per_filter(filters, agg, {
         "total_vagas": zero, "empresas": zero, "areas_distintas": zero, "vagas_hoje": zero,
@@ -131,13 +136,20 @@ def percent(part: Column, whole: Column) -> Column:
 
 def work_mode_kpis(filtered: DataFrame, filters: DataFrame) -> DataFrame:
     """Postings per work-mode bucket and the remote share, per selection."""
+    return _work_modes(filtered.groupBy("filter_id").agg(*_work_mode_counts()), filters)
+
+
+def _work_mode_counts() -> list[Column]:
     bucket = work_mode_bucket(F.col("modalidade"))
-    agg = filtered.groupBy("filter_id").agg(
+    return [
         F.count_if(bucket == "remoto").alias("vagas_remotas"),
         F.count_if(bucket == "hibrido").alias("vagas_hibridas"),
         F.count_if(bucket == "presencial").alias("vagas_presenciais"),
         F.count(F.lit(1)).alias("_total"),
-    )
+    ]
+
+
+def _work_modes(agg: DataFrame, filters: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     out = _per_filter(filters, agg, {
         "vagas_remotas": zero, "vagas_hibridas": zero, "vagas_presenciais": zero, "_total": zero})
@@ -147,11 +159,10 @@ def work_mode_kpis(filtered: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def dashboard_overview(filtered: DataFrame, filters: DataFrame) -> DataFrame:
-    """All headline numbers of each selection in one row."""
-    kpis = kpi_summary(filtered, filters)
+    """All headline numbers of each selection in one row, from one pass for postings and one for skills."""
+    counts = filtered.groupBy("filter_id").agg(*_kpi_counts(), *_work_mode_counts())
     skills = distinct_skills(filtered, filters)
-    modes = work_mode_kpis(filtered, filters)
-    return kpis.join(skills, "filter_id").join(modes, "filter_id")
+    return _headline(counts, filters).join(skills, "filter_id").join(_work_modes(counts, filters), "filter_id")
 
 
 def seniority_distribution(filtered: DataFrame) -> DataFrame:
@@ -231,7 +242,7 @@ def expiring_postings(filtered: DataFrame, days: int = 30) -> DataFrame:
 
 def month_slice(dim: DataFrame, filters: DataFrame) -> DataFrame:
     """Current postings published in each selection's month (any year)."""
-    months = broadcast_if_small(filters.where(F.col("mes").isNotNull()).select("filter_id", "mes"))
+    months = filters.where(F.col("mes").isNotNull()).select("filter_id", "mes")
     joined = dim.join(months, F.col("mes_publicacao").cast("int") == F.col("mes"))
     return joined.select("filter_id", *DIM_COLUMNS)
 
@@ -251,8 +262,8 @@ def keyword_predicate(include: Column, exclude: Column) -> Column:
 
 
 def keyword_screen(postings: DataFrame, filters: DataFrame) -> DataFrame:
-    selections = broadcast_if_small(filters.select("filter_id", "incluir", "excluir"))
-    joined = postings.join(selections, keyword_predicate(F.col("incluir"), F.col("excluir")))
+    joined = join_in_broadcasts(postings, filters.select("filter_id", "incluir", "excluir"), "filter_id",
+                                keyword_predicate(F.col("incluir"), F.col("excluir")))
     return joined.select("filter_id", "vaga_id")
 
 

@@ -113,3 +113,19 @@ def test_facet_without_its_column_is_skipped(spark, sf001):
     filters = read_table(spark, sf001, "report_filters")
     postings = spark.createDataFrame([("k", "nowhere")], "vaga_id STRING, local STRING")
     assert reports.facet_filter(postings, filters).count() == filters.count()
+
+
+def test_more_selections_than_one_broadcast_holds(spark, sf001, monkeypatch):
+    from jobmart.operators import ingest
+    from jobmart.plans import reports
+    whole = sorted(map(tuple, reports.keyword_screen(spark, sf001).collect()))
+    monkeypatch.setattr(ingest, "BROADCAST_ROWS", 3)
+    assert sorted(map(tuple, reports.keyword_screen(spark, sf001).collect())) == whole
+
+
+def test_overview_holds_the_single_reports(spark, sf001):
+    from jobmart.plans import reports
+    overview = reports.dashboard_overview(spark, sf001)
+    for job in (reports.kpi_summary, reports.distinct_skills, reports.work_mode_kpis):
+        single = job(spark, sf001)
+        assert sorted(map(repr, overview.select(*single.columns).collect())) == sorted(map(repr, single.collect()))
