@@ -6,7 +6,9 @@ few token positions by its own path, and a document moves on to one child per
 chosen position, named by its token there, so two documents share a child about
 as often as their sets overlap. Nodes with few documents are compared
 exhaustively; larger ones branch again. Links are then confirmed on the full
-shingle sets of the whole texts.
+shingle sets of the whole texts. Large nodes whose documents are too alike to part
+are first compared in parts, which joins copies of one text; whatever stays outside
+the node's largest group is then compared with all of the node.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ TOKENS = 64
 BRANCHES = 3
 #: Nodes of at most so many documents are compared exhaustively.
 LEAF_SIZE = 1000
-#: A child that keeps so much of a large parent holds documents that are nearly alike. They
-#: would never part, so they are compared in parts.
+#: A child that keeps so much of a large parent holds documents that are nearly alike. Branching
+#: would copy them more often than it parts them, so they are compared in parts and blocks.
 ALIKE = 0.6
 LEVELS = 12
 #: Two texts whose tokens agree less often than this below the threshold aren't confirmed (four deviations).
@@ -95,33 +98,88 @@ def _candidates(similarity: float) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _confirmed(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """Link the documents of a group whose full shingle sets are similar enough."""
+def _similar_sets(texts: pa.ChunkedArray, size: int, similarity: float) -> Callable[[int], np.ndarray]:
+    """Tells for a text which texts have a full shingle set that is similar enough."""
     percent = round(similarity * 100)
+    sets = [s for chunk in texts.chunks for s in shingle_sets(chunk, size)]
+    sizes = np.array([len(s) for s in sets])
+    names, members = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    chosen = np.zeros(len(names), bool)
+
+    def alike(i: int) -> np.ndarray:
+        own = members[starts[i]:starts[i] + sizes[i]]
+        chosen[own] = True
+        common = np.add.reduceat(chosen[members], starts, dtype=np.int64)
+        chosen[own] = False
+        return 100 * common >= percent * (sizes + sizes[i] - common)
+    return alike
+
 
+def _confirmed(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Link the documents of a group whose full shingle sets are similar enough."""
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
         ids = group["id"].to_numpy()
-        sets = [s for chunk in group["text"].chunks for s in shingle_sets(chunk, size)]
-        sizes = np.array([len(s) for s in sets])
-        names, members = np.unique(np.concatenate(sets), return_inverse=True)
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        chosen = np.zeros(len(names), bool)
-
-        def alike(i: int) -> np.ndarray:
-            own = members[starts[i]:starts[i] + sizes[i]]
-            chosen[own] = True
-            common = np.add.reduceat(chosen[members], starts, dtype=np.int64)
-            chosen[own] = False
-            return 100 * common >= percent * (sizes + sizes[i] - common)
-
-        linked = link_groups(len(ids), alike)
-        return pa.table({"a": ids, "b": ids[linked]})
+        return pa.table({"a": ids, "b": ids[link_groups(len(ids), _similar_sets(group["text"], size, similarity))]})
+    return run
+
+
+def _block_candidates(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """The rows of a block that by their tokens may link two components."""
+    def run(block: pa.Table) -> pa.Table:
+        tokens = block["tokens"].combine_chunks().flatten().to_numpy().reshape(len(block), TOKENS)
+        known, asks = block["known"].to_numpy(), block["asks"].to_numpy()
+        wanted = np.zeros(len(block), bool)
+        for i in np.flatnonzero(asks):
+            near = ((tokens == tokens[i]).mean(1) >= similarity - MARGIN) & (known != known[i])
+            wanted |= near
+            wanted[i] |= near.any()
+        return block.drop_columns(["tokens"]).filter(pa.array(wanted))
+    return run
+
+
+def _block_links(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Link the components of a block's documents whose full shingle sets are similar enough.
+
+    A document that has joined the main component is skipped: whatever stays outside that
+    component asks about all others itself.
+    """
+    def run(block: pa.Table) -> pa.Table:
+        known, main = block["known"].to_numpy(), block["main"][0].as_py()
+        alike, now = _similar_sets(block["text"], size, similarity), known.copy()
+        for i in np.flatnonzero(block["asks"].to_numpy()):
+            if now[i] != main:
+                joined = np.unique(now[alike(i)])
+                now[np.isin(now, joined)] = main if main in joined else joined[0]
+        return pa.table({"a": known, "b": now}).filter(pa.array(known != now))
     return run
 
 
-def _leaves(sets: DataFrame, trees: int) -> DataFrame:
-    """Documents by the small nodes that they reach: id, node, part."""
+def _links_across(families: DataFrame, components: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the components that the parts of large nodes have left apart.
+
+    ``families`` has the documents (id) of large nodes by their least document (hub). Those
+    outside a family's largest component are compared with the whole family, block by block.
+    """
+    known = stored(families.join(components.withColumnRenamed("node", "id"), "id", "left")
+                   .select("id", "hub", F.coalesce("component", "id").alias("known")), "families")
+    block = lambda n: F.ceil(n / (2 * LEAF_SIZE)).cast("long")
+    open_ones = (known.groupBy("hub", "known").agg(F.count("*").alias("n"))
+                 .groupBy("hub").agg(F.max_by("known", F.struct("n", "known")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("joined"))
+                 .where("n > joined").select("hub", "main", block(F.col("n")).alias("blocks"), block(F.col("n") - F.col("joined")).alias("asking")))
+    rows, place = known.join(open_ones, "hub"), F.xxhash64("id", "hub")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = (rows.where("known <> main")
+              .select("id", "hub", "known", "main", F.lit(True).alias("asks"), F.pmod(place, "asking").alias("x"), each("blocks").alias("y")))
+    asked = rows.select("id", "hub", "known", "main", F.lit(False).alias("asks"), each("asking").alias("x"), F.pmod(place, "blocks").alias("y"))
+    found = (asking.unionByName(asked).join(sets.select("id", "tokens"), "id").groupBy("hub", "x", "y")
+             .applyInArrow(_block_candidates(similarity), "id long, hub long, known long, main long, asks boolean, x long, y long"))
+    return found.join(docs, "id").groupBy("hub", "x", "y").applyInArrow(_block_links(size, similarity), "a long, b long")
+
+
+def _leaves(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """Documents by the small nodes and parts that they reach (id, node, part), and those of nodes compared in parts (id, hub)."""
     found, alike = None, []
     places = sets.select("id", "tokens", F.lit(None).cast("long").alias("n"), F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
     for level in range(1, LEVELS + 1):
@@ -129,9 +187,10 @@ def _leaves(sets: DataFrame, trees: int) -> DataFrame:
         position = F.pmod(F.xxhash64("node") % TOKENS + F.col("branch") * (TOKENS // BRANCHES), F.lit(TOKENS))
         moved = (places.select("id", "tokens", "node", "n", branch)
                  .select("id", F.col("n").alias("parent"), F.xxhash64("node", "branch", F.get("tokens", position.cast("int"))).alias("node")))
-        sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.max("parent").alias("parent"), F.bit_xor(F.xxhash64("id")).alias("members"))
-                 .where("n > 1").groupBy("n", "members").agg(F.min("node").alias("node"), F.max("parent").alias("parent")))  # equal nodes once
-        moved = stored(moved.drop("parent").join(sizes.drop("members"), "node").select("id", "node", "n", "parent"), "nodes")
+        sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.max("parent").alias("parent"), F.bit_xor(F.xxhash64("id")).alias("members"),
+                                             F.min("id").alias("hub"))
+                 .where("n > 1").groupBy("n", "members").agg(F.min("node").alias("node"), F.max("parent").alias("parent"), F.min("hub").alias("hub")))  # equal nodes once
+        moved = stored(moved.drop("parent").join(sizes.drop("members"), "node").select("id", "node", "n", "parent", "hub"), "nodes")
         small = moved.where(F.col("n") <= LEAF_SIZE).select("id", "node", F.lit(0).cast("long").alias("part"))
         found = small if found is None else found.unionByName(small)
         large = moved.where(F.col("n") > LEAF_SIZE)
@@ -144,11 +203,11 @@ def _leaves(sets: DataFrame, trees: int) -> DataFrame:
     # Every part is compared along with its node's least document.
     parts = F.ceil(F.col("n") / (LEAF_SIZE / 2)).cast("long")
     for nodes in alike:
-        hubs = (nodes.groupBy("node", "n").agg(F.min("id").alias("id"))
-                .select("id", "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("at")))
+        hubs = (nodes.select("node", "n", "hub").distinct()
+                .select(F.col("hub").alias("id"), "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("at")))
         rest = nodes.select("id", "node", F.pmod(F.xxhash64("id", "node"), parts).alias("at")).unionByName(hubs).distinct()
         found = found.unionByName(rest.select("id", "node", F.xxhash64("node", "at").alias("part")))
-    return found
+    return found, reduce(DataFrame.unionByName, [nodes.select("id", "hub") for nodes in alike]).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -170,12 +229,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     unique = stored(sets.where("id is not null and set_key is not null")
                     .groupBy("set_key").agg(F.min(F.struct("id", "tokens")).alias("x"))
                     .select("set_key", "x.id", "x.tokens"), "sets")
-    leaves = _leaves(unique, trees_for(recall, similarity))
+    leaves, families = _leaves(unique, trees_for(recall, similarity))
     groups = (leaves.join(unique.select("id", "tokens"), "id").groupBy("node", "part")
               .applyInArrow(_candidates(similarity), "id long, hub long, part long").distinct())
     links = (groups.join(docs, "id").groupBy("hub", "part")
              .applyInArrow(_confirmed(shingle_words, similarity), "a long, b long"))
     components = connected_components(links)
+    if not families.isEmpty():
+        across = _links_across(families, components, unique, docs, shingle_words, similarity)
+        components = connected_components(across.unionByName(components.toDF("a", "b")))
     first = (unique.select("set_key", F.col("id").alias("node")).join(components, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component")))
     return (sets.select("id", "n_shingles", "set_key").join(first, "set_key", "left")
