@@ -36,6 +36,11 @@ PATTERNS = {
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
 NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+#: A match may take in words or numbers beside the value; then parts of it are tried.
+WHOLE = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+GAP = re.compile(r"[ .-]")
+#: How cards are written. Among many short numbers some digits always add up, so parts must look like this.
+CARD_GROUPS = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
 #: Digits that aren't far apart; all numbers lie around them, and most text has none.
 AROUND = 40
 DIGITS = re.compile(r"\d(?:\D{0,40}\d)*")
@@ -141,17 +146,35 @@ def pseudonym(kind: str, value: str, before: str, feistel: Feistel) -> str | Non
     return None
 
 
+def _values(match: re.Match, inner: bool) -> Iterator[str]:
+    """The match and the shorter ones from its start that end at a gap. ``inner``: it starts within one that failed."""
+    kind, value = match.lastgroup, match[0]
+    for end in [len(value), *reversed([gap.start() for gap in GAP.finditer(value)])]:
+        part = CARD_GROUPS if kind == "card" and (inner or end < len(value)) else WHOLE[kind]
+        if end == len(value) and part is WHOLE[kind] or part.fullmatch(value, 0, end):
+            yield value[:end]
+
+
 def replace_private(text: str, feistel: Feistel) -> tuple[str, Counter]:
     """The text with pseudonyms, and how many values of each kind were replaced."""
     found: Counter = Counter()
     parts, done = [], 0
     for digits in DIGITS.finditer(text):
-        for match in NUMBERS.finditer(text, max(done, digits.start() - AROUND), min(len(text), digits.end() + AROUND)):
-            new = pseudonym(match.lastgroup, match[0], text[max(0, match.start() - 24):match.start()], feistel)
-            if new is not None:
-                found[match.lastgroup] += 1
-                parts += text[done:match.start()], new
-                done = match.end()
+        at, end = max(done, digits.start() - AROUND), min(len(text), digits.end() + AROUND)
+        failed = 0
+        while match := NUMBERS.search(text, at, end):
+            before = text[max(0, match.start() - 24):match.start()]
+            kind = match.lastgroup
+            for value in _values(match, match.start() < failed):
+                new = pseudonym(kind, value, before, feistel)
+                if new is not None:
+                    found[kind] += 1
+                    parts += text[done:match.start()], new
+                    at = done = match.start() + len(value)
+                    break
+            else:  # a valid value may start at the next group
+                gap, failed = GAP.search(match[0]), max(failed, match.end())
+                at = match.start() + gap.end() if gap else match.end()
     text = "".join([*parts, text[done:]])
 
     def email(match: re.Match) -> str:
@@ -178,12 +201,14 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", undo: b
 
     Covers e-mail names, card numbers, bank accounts (IBAN), phone and social security
     numbers, IPv4 addresses, dates from 1900 to 2099, and hexadecimal secrets that follow a
-    word such as "token". Numbers whose check fails are left alone.
+    word such as "token". Numbers whose check fails are left alone, but a valid one beside
+    other numbers or words is found.
 
     Returns every input row with the text replaced, all other columns as they are, and
     ``replaced``, a map from kind to the number of replaced values; an input column of that
     name gives way. A null text stays null. The same ``key`` always gives the same
-    pseudonyms; with ``undo`` it restores the original values.
+    pseudonyms; with ``undo`` it restores the original values, except where a pseudonym and a
+    number right beside it happen to form a longer valid number.
     """
     rows = docs.drop("replaced").withColumn(text_column, F.col(text_column).cast("string"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
