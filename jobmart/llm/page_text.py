@@ -44,6 +44,8 @@ OTHER_PARTS = {
     "newsletter", "notice", "notices", "pagination", "popup", "promo", "recommended", "related", "replies", "respond", "search", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Names that tell what a page has or allows, such as has-sidebar and comments-open, not what the element is.
+STATES = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+|[\w-]+[-_](?:open|closed)(?![\w-])", re.I)
 
 
 @dataclass
@@ -56,13 +58,25 @@ class Element:
     after: int = -1
     holds_main: bool = False
     key: int = 0
+    #: The tags of articles that it is or holds, skipped or not.
+    articles: frozenset[str] = frozenset()
 
 
 def parse(page: str) -> tuple[list[str], list[bool], list[Element]]:
     """The page's text blocks, whether each is inside an article, and its elements with the blocks they span.
 
-    Blocks of elements that are never part of an article are left empty.
+    Blocks of elements that are never part of an article are left out. An element isn't such
+    a part by its name if it is or holds the page's main element, or an article without which
+    the page has no text.
     """
+    blocks, in_main, elements = _parsed(page, set())
+    wanted = {"main"} if blocks else MAIN
+    spared = {k for k, element in enumerate(elements) if element.skipped and element.articles & wanted}
+    return _parsed(page, spared) if spared else (blocks, in_main, elements)
+
+
+def _parsed(page: str, spared: set[int]) -> tuple[list[str], list[bool], list[Element]]:
+    """``spared`` has the places of elements whose names don't count."""
     blocks, in_main, elements, stack, text = [], [], [], [], []
 
     def end_block() -> None:
@@ -81,6 +95,7 @@ def parse(page: str) -> tuple[list[str], list[bool], list[Element]]:
             if stack:
                 stack[-1].content.update(element.tag.encode() + element.content.digest())
                 stack[-1].holds_main |= element.holds_main
+                stack[-1].articles |= element.articles
 
     at = 0
     while match := TAG.search(page, at):
@@ -100,13 +115,14 @@ def parse(page: str) -> tuple[list[str], list[bool], list[Element]]:
             continue
         if stack and (tag in SELF_CLOSING and stack[-1].tag == tag or stack[-1].tag == "p"):
             close(len(stack) - 1)
-        names = {w for groups in NAMES.findall(match[3]) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(groups)).lower())}
+        names = {w for groups in NAMES.findall(match[3]) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", STATES.sub("", "".join(groups))).lower())}
         inside = stack[-1] if stack else None
         other = tag in NEVER or tag == "header" and not (inside and inside.main) or bool(HIDDEN.search(match[3]))
-        other |= tag not in ("html", "body", "main") and bool(names & OTHER_PARTS)
+        other |= tag not in ("html", "body", "main") and len(elements) not in spared and bool(names & OTHER_PARTS)
         skipped = other or bool(inside and inside.skipped)
         main = not skipped and (tag in MAIN or bool(inside and inside.main))
-        element = Element(tag, len(blocks), skipped, main, hashlib.blake2b(tag.encode(), digest_size=8), holds_main=main and tag in MAIN)
+        element = Element(tag, len(blocks), skipped, main, hashlib.blake2b(tag.encode(), digest_size=8), holds_main=main and tag in MAIN,
+                          articles=frozenset({tag} & MAIN))
         elements.append(element)
         stack.append(element)
         if tag in RAW:
