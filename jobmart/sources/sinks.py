@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.schemas import struct
+from jobmart.session import new_run_dir
 from jobmart.sources import files
 from jobmart.sources.tables import read_layer
 
@@ -56,6 +57,16 @@ def write_mart(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame
     return read_back(df.sparkSession, path, schema)
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the session's shared folder and read back.
+
+    Steps that need it twice share one computation, and a lost executor costs a reread only.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return read_back(df.sparkSession, path, df.schema)
+
+
 # --- versioned tables -------------------------------------------------------
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
@@ -104,6 +115,6 @@ def ddl_of(df: DataFrame) -> str:
 
 
 __all__ = [
-    "overwrite_partitioned", "append_partitioned", "write_mart", "read_back", "read_versioned",
+    "staged", "overwrite_partitioned", "append_partitioned", "write_mart", "read_back", "read_versioned",
     "commit_version", "current_version_path", "write_csv", "add_empty_csv", "struct", "ddl_of",
 ]
