@@ -177,3 +177,21 @@ def company_monthly_trend(dim: DataFrame, k: int = 50) -> DataFrame:
     return change.select(
         "empresa", F.year("month").alias("ano"), F.month("month").cast("tinyint").alias("mes"), "vagas", "variacao",
         F.when(F.col("before") > 0, F.col("variacao") / F.col("before") * 100).alias("variacao_pct"))
+
+
+def posting_lifetime(current: DataFrame, day: dt.date) -> DataFrame:
+    """How many postings of each area are still open after so many days, by the Kaplan-Meier estimate.
+
+    A posting closed if its deadline lies before ``day``. All others count as open until they were last known
+    to be: until ``day``, or until their ingestion if they have no deadline. They are at risk until then and
+    never count as closed. One row for each area and number of days after which one of its postings closed.
+    """
+    closed = F.coalesce(F.col("data_expiracao") < F.lit(day), F.lit(False))
+    known = F.when(F.col("data_expiracao").isNull(), F.least(F.to_date("_horario_ingestao"), F.lit(day))).otherwise(F.lit(day))
+    days = F.date_diff(F.when(closed, F.col("data_expiracao")).otherwise(known), F.to_date("data_publicacao"))
+    ends = (current.select("area_principal", days.alias("dias"), closed.alias("closed")).where("dias >= 0")
+            .groupBy("area_principal", "dias").agg(F.count(F.lit(1)).alias("ended"), F.count_if("closed").alias("encerradas")))
+    area = Window.partitionBy("area_principal")  # at most a row a day
+    at_risk = ends.withColumn("em_risco", F.sum("ended").over(area.orderBy(F.desc("dias")))).where("encerradas > 0")
+    still_open = F.product(1 - F.col("encerradas") / F.col("em_risco")).over(area.orderBy("dias"))
+    return at_risk.select("area_principal", "dias", "em_risco", "encerradas", (100 * still_open).alias("pct_abertas"))

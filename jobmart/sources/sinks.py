@@ -45,6 +45,12 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
      .partitionBy(*partition_cols).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows of and leave all others; a rerun gives the same table."""
+    (_split_writes(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_cols).parquet(path))
+
+
 def read_back(spark: SparkSession, path: str, df_schema, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the schema it was written with (column order kept)."""
     return spark.read.schema(df_schema).format(fmt).load(path).select(*[f.name for f in df_schema.fields])
@@ -115,6 +121,6 @@ def ddl_of(df: DataFrame) -> str:
 
 
 __all__ = [
-    "staged", "overwrite_partitioned", "append_partitioned", "write_mart", "read_back", "read_versioned",
+    "staged", "overwrite_partitioned", "append_partitioned", "replace_partitions", "write_mart", "read_back", "read_versioned",
     "commit_version", "current_version_path", "write_csv", "add_empty_csv", "struct", "ddl_of",
 ]
