@@ -5,10 +5,10 @@ of several independent trees, all documents start in one node. A node chooses a
 few token positions by its own path, and a document moves on to one child per
 chosen position, named by its token there, so two documents share a child about
 as often as their sets overlap. Nodes with few documents are compared
-exhaustively; larger ones branch again. Links are then confirmed on the full
-shingle sets of the whole texts. Large nodes whose documents are too alike to part
-are first compared in parts, which joins copies of one text; whatever stays outside
-the node's largest group is then compared with all of the node.
+exhaustively by their tokens; larger ones branch again, unless their documents are too
+alike to part. Documents that met in any tree form a family. Each family is compared once, on
+the full shingle sets of the whole texts: a large one in parts that share some pivots, which
+joins the many copies of one text, and then whatever stays outside its largest group with all of it.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.components import connected_components
@@ -32,11 +31,17 @@ BRANCHES = 3
 #: Nodes of at most so many documents are compared exhaustively.
 LEAF_SIZE = 1000
 #: A child that keeps so much of a large parent holds documents that are nearly alike. Branching
-#: would copy them more often than it parts them, so they are compared in parts and blocks.
+#: would copy them more often than it parts them, so they become one family.
 ALIKE = 0.6
 LEVELS = 12
-#: Two texts whose tokens agree less often than this below the threshold aren't confirmed (four deviations).
+#: Two texts of a small node whose tokens agree less often than this below the threshold aren't compared in
+#: full. Of pairs just at the threshold, 1.3 in 10,000 lie so far off.
 MARGIN = 0.2
+#: Documents and shingles that are compared in full by one task.
+PART_SIZE = 2000
+PART_SHINGLES = 4_000_000
+#: Documents of a large family that are compared with all of its parts.
+PIVOTS = 16
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -81,20 +86,20 @@ def _summaries(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 tokens.append((minwise_tokens(s) >> np.uint64(33)).astype(np.int32) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(tokens, pa.list_(pa.int32()))], ["id", "n_shingles", "set_key", "tokens"])
+                [batch["id"], batch["hash"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(tokens, pa.list_(pa.int32()))], ["id", "hash", "n_shingles", "set_key", "tokens"])
     return run
 
 
 def _candidates(similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """Compare a node's documents by their tokens; each gets the least document of its group."""
+    """Compare a node's sets by their tokens; each gets the least set of its group."""
     def run(node: pa.Table) -> pa.Table:
-        node = node.sort_by("id")
-        ids = node["id"].to_numpy()
-        tokens = node["tokens"].combine_chunks().flatten().to_numpy().reshape(len(ids), TOKENS)
-        group = link_groups(len(ids), lambda i: (tokens == tokens[i]).mean(1) >= similarity - MARGIN)
-        shared = np.bincount(group, minlength=len(ids))[group] > 1
-        return pa.table({"id": ids[shared], "hub": ids[group][shared], "part": node["part"].to_numpy()[shared]})
+        node = node.sort_by("set")
+        sets = node["set"].to_numpy()
+        tokens = node["tokens"].combine_chunks().flatten().to_numpy().reshape(len(sets), TOKENS)
+        group = link_groups(len(sets), lambda i: (tokens == tokens[i]).mean(1) >= similarity - MARGIN)
+        shared = np.bincount(group, minlength=len(sets))[group] > 1
+        return pa.table({"set": sets[shared], "hub": sets[group][shared]})
     return run
 
 
@@ -117,38 +122,24 @@ def _similar_sets(texts: pa.ChunkedArray, size: int, similarity: float) -> Calla
 
 
 def _confirmed(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """Link the documents of a group whose full shingle sets are similar enough."""
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
-        ids = group["id"].to_numpy()
-        return pa.table({"a": ids, "b": ids[link_groups(len(ids), _similar_sets(group["text"], size, similarity))]})
-    return run
-
-
-def _block_candidates(similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """The rows of a block that by their tokens may link two components."""
-    def run(block: pa.Table) -> pa.Table:
-        tokens = block["tokens"].combine_chunks().flatten().to_numpy().reshape(len(block), TOKENS)
-        known, asks = block["known"].to_numpy(), block["asks"].to_numpy()
-        wanted = np.zeros(len(block), bool)
-        for i in np.flatnonzero(asks):
-            near = ((tokens == tokens[i]).mean(1) >= similarity - MARGIN) & (known != known[i])
-            wanted |= near
-            wanted[i] |= near.any()
-        return block.drop_columns(["tokens"]).filter(pa.array(wanted))
+    """Link the sets of a part whose full shingle sets are similar enough."""
+    def run(part: pa.Table) -> pa.Table:
+        sets, first = np.unique(part["set"].to_numpy(), return_index=True)  # rows that repeat id and text count once
+        group = link_groups(len(sets), _similar_sets(part["text"].take(first), size, similarity))
+        return pa.table({"a": sets, "b": sets[group]})
     return run
 
 
 def _block_links(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """Link the components of a block's documents whose full shingle sets are similar enough.
+    """Link the groups of a block's sets whose full shingle sets are similar enough.
 
-    A document that has joined the main component is skipped: whatever stays outside that
-    component asks about all others itself.
+    A set that has joined the main group is skipped: whatever stays outside that group asks
+    about all others itself.
     """
     def run(block: pa.Table) -> pa.Table:
-        known, main = block["known"].to_numpy(), block["main"][0].as_py()
+        known, asks, main = block["known"].to_numpy(), block["asks"].to_numpy(), block["main"][0].as_py()
         alike, now = _similar_sets(block["text"], size, similarity), known.copy()
-        for i in np.flatnonzero(block["asks"].to_numpy()):
+        for i in np.flatnonzero(asks):
             if now[i] != main:
                 joined = np.unique(now[alike(i)])
                 now[np.isin(now, joined)] = main if main in joined else joined[0]
@@ -156,91 +147,115 @@ def _block_links(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]
     return run
 
 
-def _links_across(families: DataFrame, components: DataFrame, sets: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links between the components that the parts of large nodes have left apart.
+def _parts(rows: str, shingles: str) -> Column:
+    """How many tasks it takes to hold so many documents with so many shingles."""
+    return F.ceil(F.greatest(F.col(rows) / PART_SIZE, F.col(shingles) / PART_SHINGLES)).cast("long")
+
+
+def _each(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+
+def _families(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that met others (set, hub), by the least set that they are connected with.
+
+    Every set keeps one edge to its least hub; that hub's other edges are the same for all of its sets.
+    """
+    hubs = stored(met.groupBy("set").agg(F.min("hub").alias("least"), F.collect_set("hub").alias("hubs")), "hubs")
+    between = hubs.select(F.explode("hubs").alias("a"), F.col("least").alias("b")).distinct()
+    groups = connected_components(hubs.select(F.col("set").alias("a"), F.col("least").alias("b")).unionByName(between))
+    members = hubs.select("set").join(groups.toDF("set", "component"), "set", "left").select("set", F.coalesce("component", "set").alias("family"))
+    members = members.join(sets.drop("tokens", "set_key"), "set")
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
+    return stored(members.join(sizes.select("family", _parts("n", "total").alias("parts")), "family"), "families")
+
+
+def _links_within(families: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the sets of each part of a family; the pivots are in all of its parts."""
+    own = families.select("set", "id", "hash", "family", F.pmod(F.xxhash64("set"), "parts").alias("part"))
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("set", F.lit(1))))
+    pivots = families.where("parts > 1").withColumn("place", place).where(F.col("place") <= PIVOTS)
+    rows = own.unionByName(pivots.select("set", "id", "hash", "family", _each(F.col("parts")).alias("part")))
+    return (rows.join(texts, ["id", "hash"]).groupBy("family", "part")
+            .applyInArrow(_confirmed(size, similarity), "a long, b long"))
+
+
+def _links_across(families: DataFrame, components: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the groups that the parts of large families have left apart.
 
-    ``families`` has the documents (id) of large nodes by their least document (hub). Those
-    outside a family's largest component are compared with the whole family, block by block.
+    Sets outside a family's largest group are compared with the whole family, block by block.
     """
-    known = stored(families.join(components.withColumnRenamed("node", "id"), "id", "left")
-                   .select("id", "hub", F.coalesce("component", "id").alias("known")), "families")
-    block = lambda n: F.ceil(n / (2 * LEAF_SIZE)).cast("long")
-    open_ones = (known.groupBy("hub", "known").agg(F.count("*").alias("n"))
-                 .groupBy("hub").agg(F.max_by("known", F.struct("n", "known")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("joined"))
-                 .where("n > joined").select("hub", "main", block(F.col("n")).alias("blocks"), block(F.col("n") - F.col("joined")).alias("asking")))
-    rows, place = known.join(open_ones, "hub"), F.xxhash64("id", "hub")
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    known = stored(families.where("parts > 1").join(components.toDF("set", "component"), "set", "left")
+                   .withColumn("known", F.coalesce("component", "set")).drop("component"), "known")
+    groups = known.groupBy("family", "known").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    open_ones = (groups.groupBy("family").agg(F.max_by("known", F.struct("n", "known")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("joined"),
+                                              F.sum("shingles").alias("all_shingles"), F.max_by("shingles", F.struct("n", "known")).alias("joined_shingles"))
+                 .where("n > joined").select("family", "main", (F.col("n") - F.col("joined")).alias("open"),
+                                             (F.col("all_shingles") - F.col("joined_shingles")).alias("open_shingles"))
+                 .select("family", "main", _parts("open", "open_shingles").alias("asking")))
+    rows, place = known.join(open_ones, "family"), F.xxhash64("set", F.lit(2))
+    columns = ["set", "id", "hash", "family", "known", "main"]
     asking = (rows.where("known <> main")
-              .select("id", "hub", "known", "main", F.lit(True).alias("asks"), F.pmod(place, "asking").alias("x"), each("blocks").alias("y")))
-    asked = rows.select("id", "hub", "known", "main", F.lit(False).alias("asks"), each("asking").alias("x"), F.pmod(place, "blocks").alias("y"))
-    found = (asking.unionByName(asked).join(sets.select("id", "tokens"), "id").groupBy("hub", "x", "y")
-             .applyInArrow(_block_candidates(similarity), "id long, hub long, known long, main long, asks boolean, x long, y long"))
-    return found.join(docs, "id").groupBy("hub", "x", "y").applyInArrow(_block_links(size, similarity), "a long, b long")
+              .select(*columns, F.lit(True).alias("asks"), F.pmod(place, "asking").alias("x"), _each(F.col("parts")).alias("y")))
+    asked = rows.select(*columns, F.lit(False).alias("asks"), _each(F.col("asking")).alias("x"), F.pmod(place, "parts").alias("y"))
+    return (asking.unionByName(asked).join(texts, ["id", "hash"]).groupBy("family", "x", "y")
+            .applyInArrow(_block_links(size, similarity), "a long, b long"))
 
 
-def _leaves(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
-    """Documents by the small nodes and parts that they reach (id, node, part), and those of nodes compared in parts (id, hub)."""
-    found, alike = None, []
-    places = sets.select("id", "tokens", F.lit(None).cast("long").alias("n"), F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
+def _meetings(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
+    """Sets that reached a node with similar ones in some tree (set, hub), each with the least set of its group there."""
+    small, alike = None, None
+    add = lambda all_of, more: more if all_of is None else all_of.unionByName(more)
+    places = sets.select("set", "tokens", F.lit(None).cast("long").alias("n"), F.explode(F.expr(f"sequence(1L, {trees}L)")).alias("node"))
     for level in range(1, LEVELS + 1):
         branch = F.explode(F.expr(f"sequence(0, {BRANCHES - 1})")).alias("branch")
         position = F.pmod(F.xxhash64("node") % TOKENS + F.col("branch") * (TOKENS // BRANCHES), F.lit(TOKENS))
-        moved = (places.select("id", "tokens", "node", "n", branch)
-                 .select("id", F.col("n").alias("parent"), F.xxhash64("node", "branch", F.get("tokens", position.cast("int"))).alias("node")))
-        sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.max("parent").alias("parent"), F.bit_xor(F.xxhash64("id")).alias("members"),
-                                             F.min("id").alias("hub"))
+        moved = (places.select("set", "tokens", "node", "n", branch)
+                 .select("set", F.col("n").alias("parent"), F.xxhash64("node", "branch", F.get("tokens", position.cast("int"))).alias("node")))
+        sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.max("parent").alias("parent"), F.bit_xor(F.xxhash64("set")).alias("members"),
+                                             F.min("set").alias("hub"))
                  .where("n > 1").groupBy("n", "members").agg(F.min("node").alias("node"), F.max("parent").alias("parent"), F.min("hub").alias("hub")))  # equal nodes once
-        moved = stored(moved.drop("parent").join(sizes.drop("members"), "node").select("id", "node", "n", "parent", "hub"), "nodes")
-        small = moved.where(F.col("n") <= LEAF_SIZE).select("id", "node", F.lit(0).cast("long").alias("part"))
-        found = small if found is None else found.unionByName(small)
+        moved = stored(moved.drop("parent").join(sizes.drop("members"), "node").select("set", "node", "n", "parent", "hub"), "nodes")
+        small = add(small, moved.where(F.col("n") <= LEAF_SIZE).select("set", "node"))
         large = moved.where(F.col("n") > LEAF_SIZE)
         same = F.coalesce(F.col("n") >= ALIKE * F.col("parent"), F.lit(False)) if level < LEVELS else F.lit(True)
-        alike.append(large.where(same))
+        alike = add(alike, large.where(same).select("set", "hub"))
         large = large.where(~same)
         if large.isEmpty():
             break
-        places = large.join(sets.select("id", "tokens"), "id")
-    # Every part is compared along with its node's least document.
-    parts = F.ceil(F.col("n") / (LEAF_SIZE / 2)).cast("long")
-    for nodes in alike:
-        hubs = (nodes.select("node", "n", "hub").distinct()
-                .select(F.col("hub").alias("id"), "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("at")))
-        rest = nodes.select("id", "node", F.pmod(F.xxhash64("id", "node"), parts).alias("at")).unionByName(hubs).distinct()
-        found = found.unionByName(rest.select("id", "node", F.xxhash64("node", "at").alias("part")))
-    return found, reduce(DataFrame.unionByName, [nodes.select("id", "hub") for nodes in alike]).distinct()
+        places = large.join(sets.select("set", "tokens"), "set")
+    similar = small.join(sets.select("set", "tokens"), "set").groupBy("node").applyInArrow(_candidates(similarity), "set long, hub long")
+    return similar.unionByName(alike)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
                     similarity: float = 0.8, recall: float = 0.999999) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of at least ``similarity``.
 
-    Words end at white space, and A-Z count as a-z. ``recall`` is the chance that a pair
-    just at the threshold is compared; every link is confirmed on both full sets.
+    Words end at white space, and A-Z count as a-z. ``recall`` is the chance that a pair just at the
+    threshold meets in some tree; of those that meet in small nodes only, another 1.3 in 10,000 are lost because
+    their tokens agree too rarely. Every link is confirmed on both full sets.
 
     Returns a row for each input row: the id column, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links, itself included) and ``kept`` (whether that is its own).
     Null texts and texts without words have no shingles and stay alone, as do rows with a
-    null id, which are kept with a null component. Rows that repeat an id are compared as
-    they are; other columns are ignored. An empty table gives no rows.
+    null id, which are kept with a null component. Rows that repeat an id are compared each by its own
+    text; other columns are ignored. An empty table gives no rows.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sets = stored(docs.mapInArrow(_summaries(shingle_words), "id long, n_shingles long, set_key binary, tokens array<int>"),
-                  "shingles")
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), F.xxhash64(text_column).alias("hash"))
+    sets = stored(docs.mapInArrow(_summaries(shingle_words), "id long, hash long, n_shingles long, set_key binary, tokens array<int>"), "shingles")
     unique = stored(sets.where("id is not null and set_key is not null")
-                    .groupBy("set_key").agg(F.min(F.struct("id", "tokens")).alias("x"))
-                    .select("set_key", "x.id", "x.tokens"), "sets")
-    leaves, families = _leaves(unique, trees_for(recall, similarity))
-    groups = (leaves.join(unique.select("id", "tokens"), "id").groupBy("node", "part")
-              .applyInArrow(_candidates(similarity), "id long, hub long, part long").distinct())
-    links = (groups.join(docs, "id").groupBy("hub", "part")
-             .applyInArrow(_confirmed(shingle_words, similarity), "a long, b long"))
-    components = connected_components(links)
-    if not families.isEmpty():
-        across = _links_across(families, components, unique, docs, shingle_words, similarity)
+                    .groupBy("set_key").agg(F.min(F.struct("id", "hash", "n_shingles", "tokens")).alias("x"))
+                    .select("set_key", "x.*", F.monotonically_increasing_id().alias("set")), "sets")
+    families = _families(_meetings(unique, trees_for(recall, similarity), similarity), unique)
+    components = connected_components(_links_within(families, docs, shingle_words, similarity))
+    if not families.where("parts > 1").isEmpty():
+        across = _links_across(families, components, docs, shingle_words, similarity)
         components = connected_components(across.unionByName(components.toDF("a", "b")))
-    first = (unique.select("set_key", F.col("id").alias("node")).join(components, "node", "left")
-             .select("set_key", F.coalesce("component", "node").alias("component")))
+    groups = unique.select("set", "set_key", "id").join(components.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    least = groups.groupBy("component").agg(F.min("id").alias("least"))
+    first = groups.join(least, "component").select("set_key", "least")
     return (sets.select("id", "n_shingles", "set_key").join(first, "set_key", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
+                    F.when(F.col("id").isNotNull(), F.coalesce("least", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
