@@ -20,26 +20,37 @@ from jobmart.llm.queries import GOOD_QUALITY, pseudonym_key
 from jobmart.llm.tables import read, stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a ``key`` of id and text. Rows that agree in both are judged alike."""
+    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't rejected; those without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose key isn't rejected."""
+    gone = stored(rejected.select(F.col("key.doc_id").alias("gone_id"), F.col("key.hash").alias("gone_hash")).distinct(), "rejected")
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash"))
+    return docs.join(gone, same, "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; texts without any letters go."""
-    return _without(docs, identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") == UNKNOWN))
+    languages = identify_languages(_keyed(docs), fit_languages(docs), "key")
+    return _without(docs, languages.where(F.col("lang_pred") == UNKNOWN))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
-    measured = stored(measure(docs), "statistics")
-    model = fit_quality(measured.join(read(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id"))
-    return _without(docs, score_quality(measured, model).where(F.col("score") < GOOD_QUALITY))
+    measured = stored(measure(_keyed(docs), "key"), "statistics")
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality")
+    model = fit_quality(measured.withColumn("doc_id", F.col("key.doc_id")).join(labels, "doc_id"))
+    return _without(docs, score_quality(measured, model, "key").where(F.col("score") < GOOD_QUALITY))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """One document of each group of near-duplicates. Rows are told apart by a number, as ids may repeat or be null."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    copies = near_duplicates(rows, "row").where(~F.col("kept")).select("row")
+    return rows.join(stored(copies, "copies"), "row", "left_anti").select(*docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
