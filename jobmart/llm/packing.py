@@ -13,6 +13,7 @@ import functools
 import json
 import math
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -27,6 +28,8 @@ from jobmart.llm.tables import stored
 POOL = 200_000
 #: How byte-level BPE cuts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length is left to ``tokenizers``: ``tiktoken``'s pattern search runs out of stack on very long runs.
+LONG_GAP = re.compile(r"\s{10000}")
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -44,7 +47,19 @@ def byte_bpe(path: str) -> Callable[[str], list[int]]:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding(base64.b16encode(path.encode()).decode(), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode(text, allowed_special="all") if any(s in text for s in special) else encoding.encode_ordinary(text)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 10000 and LONG_GAP.search(text):
+            return _whole(path).encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all") if any(s in text for s in special) else encoding.encode_ordinary(text)
+    return encode
+
+
+@functools.cache
+def _whole(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 def _pieces(tokenizer: str, end: int, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end: int = 2,
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    pieces = stored(docs.mapInArrow(_pieces(tokenizer, end, limit), PIECES), "pieces")
+    pieces = stored(docs.mapInArrow(_pieces(tokenizer, end, limit), PIECES).withColumn("row", F.monotonically_increasing_id()), "pieces")
     pools = max(1, math.ceil(pieces.count() / POOL))
-    dealt = (pieces.repartition(pools, F.xxhash64("id", "piece")).withColumn("pool", F.spark_partition_id()))
+    dealt = pieces.repartition(pools, F.xxhash64("row")).drop("row").withColumn("pool", F.spark_partition_id())
     return (dealt.mapInArrow(_packed(limit), f"{PIECES}, sequence_id long, offset long").withColumnRenamed("id", id_column))
