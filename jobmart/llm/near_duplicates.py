@@ -38,7 +38,7 @@ LEVELS = 12
 #: full. Of pairs just at the threshold, 1.3 in 10,000 lie so far off.
 MARGIN = 0.2
 #: Documents and shingles that are compared in full by one task.
-PART_SIZE = 2000
+PART_SIZE = 1000
 PART_SHINGLES = 4_000_000
 #: Documents of a large family that are compared with all of its parts.
 PIVOTS = 16
@@ -124,8 +124,9 @@ def _similar_sets(texts: pa.ChunkedArray, size: int, similarity: float) -> Calla
 def _confirmed(size: int, similarity: float) -> Callable[[pa.Table], pa.Table]:
     """Link the sets of a part whose full shingle sets are similar enough."""
     def run(part: pa.Table) -> pa.Table:
-        sets, first = np.unique(part["set"].to_numpy(), return_index=True)  # rows that repeat id and text count once
-        group = link_groups(len(sets), _similar_sets(part["text"].take(first), size, similarity))
+        part = part.sort_by("set")
+        sets = part["set"].to_numpy()
+        group = link_groups(len(sets), _similar_sets(part["text"], size, similarity))
         return pa.table({"a": sets, "b": sets[group]})
     return run
 
@@ -170,13 +171,19 @@ def _families(met: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(members.join(sizes.select("family", _parts("n", "total").alias("parts")), "family"), "families")
 
 
+def _texts(families: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each set of a family. Both sides grow with the collection, so neither is broadcast."""
+    found = families.select("set", "id", "hash").join(docs.hint("merge"), ["id", "hash"])
+    return stored(found.select("set", "text").dropDuplicates(["set"]), "texts")  # rows may repeat id and text
+
+
 def _links_within(families: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """Links between the sets of each part of a family; the pivots are in all of its parts."""
-    own = families.select("set", "id", "hash", "family", F.pmod(F.xxhash64("set"), "parts").alias("part"))
+    own = families.select("set", "family", F.pmod(F.xxhash64("set"), "parts").alias("part"))
     place = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("set", F.lit(1))))
     pivots = families.where("parts > 1").withColumn("place", place).where(F.col("place") <= PIVOTS)
-    rows = own.unionByName(pivots.select("set", "id", "hash", "family", _each(F.col("parts")).alias("part")))
-    return (rows.join(texts, ["id", "hash"]).groupBy("family", "part")
+    rows = own.unionByName(pivots.select("set", "family", _each(F.col("parts")).alias("part")))
+    return (rows.join(texts, "set").groupBy("family", "part")
             .applyInArrow(_confirmed(size, similarity), "a long, b long"))
 
 
@@ -194,11 +201,11 @@ def _links_across(families: DataFrame, components: DataFrame, texts: DataFrame,
                                              (F.col("all_shingles") - F.col("joined_shingles")).alias("open_shingles"))
                  .select("family", "main", _parts("open", "open_shingles").alias("asking")))
     rows, place = known.join(open_ones, "family"), F.xxhash64("set", F.lit(2))
-    columns = ["set", "id", "hash", "family", "known", "main"]
+    columns = ["set", "family", "known", "main"]
     asking = (rows.where("known <> main")
               .select(*columns, F.lit(True).alias("asks"), F.pmod(place, "asking").alias("x"), _each(F.col("parts")).alias("y")))
     asked = rows.select(*columns, F.lit(False).alias("asks"), _each(F.col("asking")).alias("x"), F.pmod(place, "parts").alias("y"))
-    return (asking.unionByName(asked).join(texts, ["id", "hash"]).groupBy("family", "x", "y")
+    return (asking.unionByName(asked).join(texts, "set").groupBy("family", "x", "y")
             .applyInArrow(_block_links(size, similarity), "a long, b long"))
 
 
@@ -248,9 +255,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     .groupBy("set_key").agg(F.min(F.struct("id", "hash", "n_shingles", "tokens")).alias("x"))
                     .select("set_key", "x.*", F.monotonically_increasing_id().alias("set")), "sets")
     families = _families(_meetings(unique, trees_for(recall, similarity), similarity), unique)
-    components = connected_components(_links_within(families, docs, shingle_words, similarity))
+    texts = _texts(families, docs)
+    components = connected_components(_links_within(families, texts, shingle_words, similarity))
     if not families.where("parts > 1").isEmpty():
-        across = _links_across(families, components, docs, shingle_words, similarity)
+        across = _links_across(families, components, texts, shingle_words, similarity)
         components = connected_components(across.unionByName(components.toDF("a", "b")))
     groups = unique.select("set", "set_key", "id").join(components.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = groups.groupBy("component").agg(F.min("id").alias("least"))
