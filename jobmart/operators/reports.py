@@ -247,17 +247,22 @@ def month_slice(dim: DataFrame, filters: DataFrame) -> DataFrame:
     return joined.select("filter_id", *DIM_COLUMNS)
 
 
+def case_folded(text: Column) -> Column:
+    """Text without differences of case. Unlike lower case, upper case makes ``ß`` equal ``SS`` and both small sigmas one."""
+    return F.upper(text)
+
+
 def keyword_predicate(include: Column, exclude: Column) -> Column:
     """Description names an include term and the title none of the exclude terms.
 
     Terms are case-folded plain substrings; null terms don't count. An empty include list passes every
     description; a null title excludes nothing.
     """
-    desc = F.lower(F.coalesce(F.col("descricao_limpa"), F.lit("")))
-    title = F.lower(F.coalesce(F.col("titulo"), F.lit("")))
+    desc = case_folded(F.coalesce(F.col("descricao_limpa"), F.lit("")))
+    title = case_folded(F.coalesce(F.col("titulo"), F.lit("")))
     inc, exc = (F.array_compact(F.coalesce(terms, F.array().cast("array<string>"))) for terms in (include, exclude))
-    has_include = (F.size(inc) == 0) | F.exists(inc, lambda t: desc.contains(F.lower(t)))
-    has_exclude = F.col("titulo").isNotNull() & F.exists(exc, lambda t: title.contains(F.lower(t)))
+    has_include = (F.size(inc) == 0) | F.exists(inc, lambda t: desc.contains(case_folded(t)))
+    has_exclude = F.col("titulo").isNotNull() & F.exists(exc, lambda t: title.contains(case_folded(t)))
     return has_include & ~has_exclude
 
 

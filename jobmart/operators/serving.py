@@ -11,8 +11,8 @@ SERVING_COLUMNS = column_names(SERVING_DDL)
 REQUIRED = ("titulo", "descricao_limpa")
 
 
-def serving_projection(dim: DataFrame) -> DataFrame:
-    """The 14 serving columns: lists joined with ', ', level as text, UTC wall clock."""
+def serving_projection(dim: DataFrame, *more: str) -> DataFrame:
+    """The 14 serving columns and ``more``: lists joined with ', ', level as text, UTC wall clock."""
     return dim.select(
         "vaga_id", "titulo", "descricao_limpa", "empresa", "localizacao", "modalidade",
         F.col("nivel").cast("string").alias("nivel"), "area_principal",
@@ -20,7 +20,7 @@ def serving_projection(dim: DataFrame) -> DataFrame:
         F.array_join("skills_soft", ", ").alias("skills_soft"),
         "is_tech",
         F.col("data_publicacao").cast("timestamp_ntz").alias("data_publicacao"),
-        "data_expiracao", "url",
+        "data_expiracao", "url", *more,
     )
 
 

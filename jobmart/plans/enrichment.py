@@ -15,6 +15,15 @@ from jobmart.plans.common import PROCESSING_TIME, SOURCE_NAME, table, taxonomy
 KEEP = ["id", "_horario_ingestao"]
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan with fewer splits than cores, as small files are read by few tasks.
+
+    Matching the dictionaries takes far longer than moving such a file. Larger scans stay as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "bronze_postings")
 
@@ -82,7 +91,7 @@ def enrich_postings(spark: SparkSession, data_dir: str,
                     source_name: str = SOURCE_NAME) -> DataFrame:
     """All bronze rows turned into typed, classified silver rows."""
     tax = taxonomy(spark, data_dir)
-    return enrich.enrich_postings(_bronze(spark, data_dir), tax, processed_at, source_name)
+    return enrich.enrich_postings(spread(_bronze(spark, data_dir)), tax, processed_at, source_name)
 
 
 def label_seniority(spark: SparkSession, data_dir: str) -> DataFrame:

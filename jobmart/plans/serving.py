@@ -23,7 +23,7 @@ def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def _target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table before a sync; empty when it doesn't exist yet."""
     use_utc(spark)
-    return read_layer(spark, table_path(data_dir, "serving_postings"), SERVING_DDL)
+    return read_layer(spark, table_path(spark, data_dir, "serving_postings"), SERVING_DDL)
 
 
 def serving_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +57,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a batch carrying publication year and month as two new columns."""
-    dim = _dim(spark, data_dir)
-    batch = serving.serving_projection(dim).join(
-        dim.select("vaga_id", "ano_publicacao", "mes_publicacao"), "vaga_id")
+    batch = serving.serving_projection(_dim(spark, data_dir), "ano_publicacao", "mes_publicacao")
     out = new_run_dir(spark, "serving-evolve")
     result, _ = sync_table(_target(spark, data_dir), batch, f"{out}/vagas")
     return result

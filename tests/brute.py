@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import re
 import unicodedata
+from fractions import Fraction
 
 KEEP = set("abcdefghijklmnopqrstuvwxyz0123456789áéíóúç")
 
@@ -155,6 +156,6 @@ def rake(text, stops, k=5):
             deg[w] = deg.get(w, 0) + len(p)
     scores = {}
     for p in phrases:
-        scores[" ".join(p)] = sum(deg[w] / freq[w] for w in p)
+        scores[" ".join(p)] = sum(Fraction(deg[w], freq[w]) for w in p)
     ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))
     return ", ".join(p for p, _ in ranked[:k])

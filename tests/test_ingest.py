@@ -188,7 +188,32 @@ def test_incremental_load_loses_and_repeats_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(bronze).count() == sum(sizes)
 
 
+def test_incremental_load_takes_changed_postings_of_a_later_crawl(spark, tmp_path):
+    """Two crawls of the same invented posting; the second load stops before its marks and meets new pages when it runs again."""
+    def page(number, run, text):
+        record = {"id": "7", "publishedDate": "2026-01-05T00:00:00Z", "description": text}
+        return (number, "board", run, "full", 0, dt.datetime(2026, 1, 6), 200, json.dumps({"data": [record]}))
+    bronze, marks = f"{tmp_path}/bronze", spark.createDataFrame([], MARKS_DDL)
+    load = lambda *pages: ingestion.incremental_load(_pages(spark, pages), marks, bronze, f"{tmp_path}/marks", dt.datetime(2026, 2, 1, 6), f"{tmp_path}/staged")
+    texts = lambda: sorted(r.description for r in spark.read.parquet(bronze).collect())
+    load(page(1, 1, "old"))
+    load(page(2, 2, "changed"))
+    assert texts() == ["changed", "old"]
+    load(page(2, 2, "changed"), page(3, 3, "changed again"))
+    assert texts() == ["changed", "changed again", "old"]
+    os.remove(f"{bronze}/{ingestion.LOAD}=2/_SUCCESS")  # as if the last load had stopped while it wrote
+    load(page(2, 2, "changed"), page(3, 3, "changed again"))
+    assert texts() == ["changed", "changed again", "old"]
+
+
 # Page bodies below are made up for the test.
+def test_strings_that_hold_an_object_are_not_records(spark):
+    inner = json.dumps({"id": "9", "name": "text"})
+    body = json.dumps({"data": [inner, {"id": "1", "name": inner}, "\n " + inner, {"id": "2"}]})
+    rows = read_feed_pages(_pages(spark, [(1, "board", 1, "full", 0, dt.datetime(2025, 1, 1), 200, body)])).orderBy("position").collect()
+    assert [(r.id, r.name) for r in rows] == [(None, None), ("1", inner), (None, None), ("2", None)]
+
+
 def test_page_bodies_of_wrong_types_and_shapes(spark):
     whole = '{"data":[{"id":1,"name":"a"},5,{"id":true,"name":123,"city":{"x":1},"companyId":"t"},null,{"id":"z","name":"b"}]}'
     bodies = [whole, whole + " junk", whole + "] junk", whole + "," + whole, '{"data":{"id":1}}', '{"data":[]}', "[1]", "", None]

@@ -47,6 +47,16 @@ def test_keyword_screen_matches_brute_force(spark, sf001):
     assert got == expected
 
 
+def test_equal_phrase_scores_go_by_text_and_case_is_folded(spark):
+    # "e e" and "f a" both score 16/3, but not as sums of doubles.
+    stops = spark.createDataFrame([(1, "en", "the")], "stop_id long, lang string, word string")
+    text = "e f f c. f. f a. e e. a f f"
+    docs = spark.createDataFrame([("1", text)], "vaga_id string, descricao_limpa string")
+    assert search.keyphrases(docs, stops).first().keyphrases == brute.rake(text, {"the"})
+    folded = spark.createDataFrame([("STRASSE", "straße"), ("ΟΔΟΣ", "οδος"), ("Ação", "AÇÃO")], "a string, b string")
+    assert folded.where(reports.case_folded(F.col("a")) == reports.case_folded(F.col("b"))).count() == 3
+
+
 def test_skills_stream_equals_batch_and_survives_restart(spark, sf001, tmp_path):
     silver_path = f"{sf001}/silver_postings.parquet"
     ckpt, mart = str(tmp_path / "ck"), str(tmp_path / "mart")
