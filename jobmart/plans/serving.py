@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmart.operators import marts, search, serving
-from jobmart.plans.common import table
+from jobmart.plans.common import SNAPSHOT_DAY, table
 from jobmart.schemas import SERVING_DDL
 from jobmart.session import new_run_dir, use_utc
-from jobmart.sources import files, sinks
+from jobmart.sources import buckets, files, sinks
 from jobmart.sources.tables import read_layer, table_path
 
 log = logging.getLogger(__name__)
@@ -55,6 +57,21 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def serving_day_upsert(spark: SparkSession, data_dir: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
+    """The serving table after one ingestion day: only buckets with postings of that day are rewritten."""
+    path = f"{new_run_dir(spark, 'serving-buckets')}/vagas"
+    upsert_day(_target(spark, data_dir), path)
+    silver = table(spark, data_dir, "silver_postings").where(F.col("_partition_date") == F.lit(day))
+    upsert_day(serving.serving_projection(marts.dim_postings(silver)), path)
+    return read_layer(spark, path, SERVING_DDL).select(*serving.SERVING_COLUMNS)
+
+
+def upsert_day(batch: DataFrame, path: str) -> list[int]:
+    """Upsert ``batch`` into the bucketed serving table at ``path``; rows without title or description are rejected."""
+    accepted, _ = serving.split_rejected(batch)
+    return buckets.merge_into_buckets(accepted, path, "vaga_id", serving.upsert)
+
+
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a batch carrying publication year and month as two new columns."""
     batch = serving.serving_projection(_dim(spark, data_dir), "ano_publicacao", "mes_publicacao")

@@ -89,7 +89,12 @@ def test_medallion_refresh_keeps_latest_record_per_id(spark, sf001):
     silver = streams.medallion_refresh(spark, sf001)
     assert silver.count() == silver.select("vaga_id").distinct().count()
     valid = ingestion.validate_published(spark, sf001)
-    assert silver.count() == valid.select("id").distinct().count()
+    pages = read_table(spark, sf001, "feed_pages").select("page_id", "fetched_at")
+    newest = {}
+    for r in valid.join(pages, "page_id").collect():
+        place = (r.fetched_at, r.page_id, r.position)
+        newest[r.id] = max(newest.get(r.id, (place, r.name, r.careerPageName)), (place, r.name, r.careerPageName), key=lambda x: x[0])
+    assert {r.vaga_id: (r.titulo, r.empresa) for r in silver.collect()} == {k: v[1:] for k, v in newest.items()}
 
 
 def test_gold_refresh_reports_rows(spark, sf001):
