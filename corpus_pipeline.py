@@ -20,30 +20,21 @@ from jobmart.llm.queries import GOOD_QUALITY, pseudonym_key
 from jobmart.llm.tables import read, stored
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a ``key`` of id and text. Rows that agree in both are judged alike."""
-    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose key isn't rejected."""
-    gone = stored(rejected.select(F.col("key.doc_id").alias("gone_id"), F.col("key.hash").alias("gone_hash")).distinct(), "rejected")
-    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash"))
-    return docs.join(gone, same, "left_anti")
+def _rows(docs: DataFrame) -> DataFrame:
+    """Documents with a column ``row`` that holds all of each, so that a verdict comes with its row and needs no join."""
+    return docs.withColumn("row", F.struct(*docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; texts without any letters go."""
-    languages = identify_languages(_keyed(docs), fit_languages(docs), "key")
-    return _without(docs, languages.where(F.col("lang_pred") == UNKNOWN))
+    return identify_languages(_rows(docs), fit_languages(docs), "row").where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
-    measured = stored(measure(_keyed(docs), "key"), "statistics")
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(measured.withColumn("doc_id", F.col("key.doc_id")).join(labels, "doc_id"))
-    return _without(docs, score_quality(measured, model, "key").where(F.col("score") < GOOD_QUALITY))
+    model = fit_quality(measure(docs).join(labels, "doc_id"))
+    return score_quality(measure(_rows(docs), "row"), model, "row").where(F.col("score") >= GOOD_QUALITY).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
