@@ -26,13 +26,15 @@ BUCKET = 1024
 BY_COORDINATE = 0.6
 COORDINATES = 3
 EXACT = float(1 << 53)
+#: Stands for pairs that don't count.
+NONE = np.iinfo(np.int64).min
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of integer rows, in floating point where that is exact."""
-    if not len(b) or np.abs(a).max() * np.abs(b).max() * a.shape[1] < EXACT:
-        return a @ b.T
-    return (a.astype(np.int64) @ b.astype(np.int64).T).astype(np.float64)
+    """Inner products of integer rows, in floating point where that is exact, which is faster."""
+    if not len(b) or float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < EXACT:
+        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
+    return a @ b.T
 
 
 def _coordinate_candidates(query: np.ndarray, items: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -71,22 +73,20 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, item_ids: np.ndarr
             with np.errstate(divide="ignore", invalid="ignore"):
                 shortest = np.nan_to_num(least[active] / length[active], nan=-np.inf, posinf=np.inf, neginf=-np.inf).min()
             there = rows[size[rows] >= shortest - 1e-6 * abs(shortest)] if np.isfinite(shortest) else rows
-            scores = np.full((len(active), len(there)), -np.inf)
+            scores = np.full((len(active), len(there)), NONE)
             if by_coordinate:
                 unit = items[there] / np.maximum(size[there], 1e-300)[:, None]
                 q, i = np.nonzero(_coordinate_candidates(queries[active] / length[active][:, None], unit, cosine[active]))
                 for at in range(0, len(q), 1 << 16):
                     a, b = q[at:at + (1 << 16)], i[at:at + (1 << 16)]
-                    pair = queries[active[a]], items[there[b]]
-                    exact = np.abs(pair[0]).max() * np.abs(pair[1]).max() * items.shape[1] < EXACT
-                    scores[a, b] = (pair[0] * pair[1]).sum(1) if exact else np.sum(
-                        pair[0].astype(np.int64) * pair[1].astype(np.int64), 1)
+                    scores[a, b] = (queries[active[a]] * items[there[b]]).sum(1)
             else:
                 scores = _products(queries[active], items[there])
-            scores[query_ids[active][:, None] == item_ids[there][None, :]] = -np.inf
+            scores[query_ids[active][:, None] == item_ids[there][None, :]] = NONE
             if len(there) >= k:
-                least[active] = np.maximum(least[active], np.partition(scores, -k, 1)[:, -k])
-            q, i = np.nonzero((scores >= least[active][:, None]) & (scores > -np.inf))
+                reached = np.partition(scores, -k, 1)[:, -k]
+                least[active] = np.maximum(least[active], np.where(reached > NONE, reached, -np.inf))
+            q, i = np.nonzero((scores >= least[active][:, None]) & (scores > NONE))
             found.append((active[q], there[i], scores[q, i]))
     q, i, score = (np.concatenate(x) if found else np.zeros(0, int) for x in (zip(*found) if found else ((), (), ())))
     order = np.lexsort((item_ids[i], -score, q))
@@ -100,9 +100,8 @@ def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if not len(queries) or not len(items):
             return pa.table({x: pa.array([], pa.int64()) for x in ("query_id", "item_id", "score")})
         ids, others = queries["id"].to_numpy(), items["id"].to_numpy()
-        q, i, score = best_products(ids, matrix(queries["vector"]).astype(np.float64), others,
-                                    matrix(items["vector"]).astype(np.float64), k)
-        return pa.table({"query_id": ids[q], "item_id": others[i], "score": score.astype(np.int64)})
+        q, i, score = best_products(ids, matrix(queries["vector"]), others, matrix(items["vector"]), k)
+        return pa.table({"query_id": ids[q], "item_id": others[i], "score": score})
     return run
 
 

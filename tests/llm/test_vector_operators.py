@@ -27,6 +27,18 @@ def test_top_products_equal_brute_force(spark, monkeypatch, small):
     assert not [r for r in rows if r.query_id == 900]  # nothing else has its size
 
 
+@pytest.mark.parametrize("by_coordinate", [0.6, -2.0])
+def test_top_products_beyond_the_digits_of_a_double(spark, monkeypatch, by_coordinate):
+    monkeypatch.setattr(product_search, "BY_COORDINATE", by_coordinate)
+    monkeypatch.setattr(product_search, "BUCKET", 7)
+    big = (1 << 31) - 1
+    vectors = [[big - k % 5, big - k // 5] for k in range(40)]
+    items = spark.createDataFrame(list(enumerate(vectors)) + [(3, [big, big])], "id long, vector array<long>")  # one id twice
+    rows = product_search.top_products(items.where("id = 0"), items, 12).orderBy("rank").collect()
+    scores = sorted((-sum(a * b for a, b in zip(vectors[0], v)), k) for k, v in [*enumerate(vectors), (3, [big, big])] if k)
+    assert [(r.score, r.item_id) for r in rows] == [(-s, k) for s, k in scores[:12]]
+
+
 @pytest.mark.parametrize("small", [False, True])
 def test_similar_vectors_equal_brute_force(spark, monkeypatch, small):
     if small:  # several levels of intervals
