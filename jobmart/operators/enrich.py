@@ -206,3 +206,24 @@ def enrich_postings(bronze: DataFrame, taxonomy: Taxonomy,
         source.alias("fonte"),
         "ano_publicacao", "mes_publicacao", "_horario_ingestao", "_partition_date",
     )
+
+
+def dictionary_impact(postings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Postings whose level, area or skills would change under ``taxonomy``, with what is stored and what is new.
+
+    ``postings`` has one row per posting with its stored title, cleaned description and classification. Skills are
+    compared as sets of both kinds together. Returns no row for postings that stay as they are.
+    """
+    def skills(*lists: str) -> Column:
+        both = F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in lists])
+        return F.array_sort(F.array_distinct(F.filter(both, lambda s: s.isNotNull())))
+
+    stored = postings.select("vaga_id", F.col("titulo").alias("name"), F.col("descricao_limpa").alias("description"), F.col("nivel").alias("_nivel"),
+                             F.col("area_principal").alias("_area"), skills("skills_tech", "skills_soft").alias("_skills"))
+    new = with_seniority(with_skills(with_search_text(stored), taxonomy), taxonomy)
+    new = with_areas(with_area_scores(new, taxonomy), taxonomy).withColumn("skills", skills("skills_tech", "skills_soft"))
+    rows = new.select("vaga_id", F.col("_nivel").alias("nivel"), F.col("nivel").alias("nivel_novo"), F.col("_area").alias("area_principal"),
+                      F.col("area_principal").alias("area_nova"), F.array_except("skills", "_skills").alias("skills_novas"),
+                      F.array_except("_skills", "skills").alias("skills_perdidas"))
+    same = F.col("nivel").eqNullSafe(F.col("nivel_novo")) & F.col("area_principal").eqNullSafe(F.col("area_nova"))
+    return rows.where(~same | (F.size("skills_novas") > 0) | (F.size("skills_perdidas") > 0))

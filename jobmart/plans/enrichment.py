@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions import text
-from jobmart.operators import enrich
+from jobmart.operators import enrich, marts
 from jobmart.operators.labels import seniority_label
 from jobmart.plans.common import PROCESSING_TIME, SOURCE_NAME, table, taxonomy
 
@@ -100,6 +100,12 @@ def label_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("vaga_id", "nivel", seniority_label(F.col("nivel")).alias("nivel_label"))
 
 
+def dictionary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dictionaries would change in the stored postings, to be read before they go live."""
+    dim = marts.dim_postings(table(spark, data_dir, "silver_postings"))
+    return enrich.dictionary_impact(dim, taxonomy(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the text stages that DuckDB's regex
 # engine can state exactly.
 SEARCH_TEXT_SQL = """

@@ -8,17 +8,24 @@ feature space fixed however large the vocabulary grows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators import marts
+from jobmart.operators.reviews import reviewed_versions
 from jobmart.plans.common import table
+from jobmart.sources.sinks import staged
 
 NUM_FEATURES = 1 << 16
+#: Reviews before it train the classifiers that later reviews test.
+CUT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+WORD = r"[\p{L}\p{Nd}]+"
 
 
 def review_labels(reviews: DataFrame, label_col: str) -> DataFrame:
@@ -75,3 +82,50 @@ def learned_area_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     out = train_and_predict(dim, table(spark, data_dir, "posting_reviews"), "area_revisada")
     return out.select("vaga_id", F.col("predicted").alias("area_prevista"),
                       F.col("confidence").alias("confianca"))
+
+
+def sparse_classifier() -> Pipeline:
+    """Learns the few words that decide a label; words of the title and of the description are kept apart."""
+    return Pipeline(stages=[
+        StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
+        LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=1.0, standardization=False, maxIter=60),
+    ])
+
+
+def _title_and_text_words(title: str, text: str):
+    found = lambda c: F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(WORD), F.lit(0))
+    return F.concat(F.transform(found(title), lambda w: F.concat(F.lit("title "), w)), found(text))
+
+
+def backtest(versions: DataFrame, label_column: str, rule_column: str, cut: dt.datetime = CUT) -> DataFrame:
+    """How many later reviews a classifier trained on earlier ones gets right, and how many the dictionary rules did.
+
+    ``versions`` has reviews with the posting as it stood. Reviews without a label or a version don't count, and neither do later
+    reviews of a posting that trained the classifier. Returns ``rotulo``, ``avaliadas``, ``acertos_regra`` and
+    ``acertos_modelo``, which is null if no review is early enough to learn from.
+    """
+    rows = staged(versions.where(F.col(label_column).isNotNull() & F.col("data_processamento").isNotNull()).select(
+        "vaga_id", F.col(label_column).cast("string").alias("label_text"), F.col(rule_column).cast("string").alias("rule"),
+        (F.col("reviewed_at") < F.lit(cut)).alias("early"), _title_and_text_words("titulo", "descricao_limpa").alias("words")), "reviews")
+    early = rows.where("early")
+    later = rows.where("not early").join(early.select("vaga_id").distinct(), "vaga_id", "left_anti")
+    right = F.lit(None).cast("bigint")
+    labels = [r.label_text for r in early.select("label_text").distinct().orderBy("label_text").collect()]  # levels or areas: a handful
+    if len(labels) == 1:
+        right = F.count_if(F.col("label_text") == labels[0])
+    elif labels:
+        indexer, *steps = sparse_classifier().fit(early).stages
+        for step in steps:
+            later = step.transform(later)
+        known = F.array(*map(F.lit, indexer.labelsArray[0]))
+        right = F.count_if(F.col("label_text") == F.element_at(known, F.col("prediction").cast("int") + 1))
+    return later.groupBy(F.col("label_text").alias("rotulo")).agg(
+        F.count("*").alias("avaliadas"), F.count_if(F.col("label_text") == F.col("rule")).alias("acertos_regra"), right.alias("acertos_modelo"))
+
+
+def classifier_backtest(spark: SparkSession, data_dir: str, cut: dt.datetime = CUT) -> DataFrame:
+    """Learned level and area classifiers against the dictionary rules, on reviews made after ``cut``."""
+    versions = staged(reviewed_versions(table(spark, data_dir, "posting_reviews"), table(spark, data_dir, "silver_postings")), "versions")
+    level = backtest(versions, "nivel_revisado", "nivel", cut).select(F.lit("nivel").alias("alvo"), "*")
+    return level.unionByName(backtest(versions, "area_revisada", "area_principal", cut).select(F.lit("area").alias("alvo"), "*"))
