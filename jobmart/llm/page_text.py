@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.tables import stored
 
-#: A subtree is template if it is on so many different pages of its host, and on this part of them.
+#: A subtree is template if it is on so many different pages of its host.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/!?][^<>]*\Z", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+#: Comments and tags. A tag ends before a "<" outside quotes. No part is read twice, so the time grows with the page's length only.
+TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/><]*+)((?:[\s/]++|[^\s/><][^\s/><=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s><"'][^\s><]*+)?+)?+)*+)(>?)"""
+                 r"""|<[!?/][^>]*+>?""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'][^\s]*+))?+)?+""")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Their content isn't markup, up to their own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
@@ -44,6 +44,14 @@ OTHER_PARTS = {
     "newsletter", "notice", "notices", "pagination", "popup", "promo", "recommended", "related", "replies", "respond", "search", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that say where or in what form such a part stands, as in "post-comments" and "ad-slot-top".
+PLAIN = {
+    "", "area", "article", "bar", "block", "body", "bottom", "box", "button", "buttons", "card", "center", "container", "content", "count", "entry",
+    "form", "group", "header", "icons", "inline", "inner", "item", "items", "js", "left", "links", "list", "main", "message", "module", "more", "outer",
+    "page", "panel", "post", "posts", "primary", "reader", "right", "row", "secondary", "section", "signup", "site", "slot", "stories", "text",
+    "thread", "top", "unit", "user", "wrap", "wrapper",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Names that tell what a page has or allows, such as has-sidebar and comments-open, not what the element is.
 STATES = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+|[\w-]+[-_](?:open|closed)(?![\w-])", re.I)
 
@@ -62,6 +70,33 @@ class Element:
     articles: frozenset[str] = frozenset()
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Each attribute's first value; names in lower case."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "style" in attributes and bool(re.search(r"display\s*:\s*none", attributes["style"], re.I))
+
+
+def _named_other(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether class, role or id say that the element isn't part of the article.
+
+    Outside articles one word of a class is enough. Within them, and for ids, which are often made from titles
+    ("related-work"), all words of a name must fit.
+    """
+    names = [(name, key != "id" and not in_article) for key in ("class", "role", "id") if key in attributes and not (key == "id" and tag in HEADINGS)
+             for name in STATES.sub("", attributes[key]).split()]
+    for name, any_word in names:
+        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        if words & OTHER_PARTS and (any_word or words <= OTHER_PARTS | PLAIN):
+            return True
+    return False
+
+
 def parse(page: str) -> tuple[list[str], list[bool], list[Element]]:
     """The page's text blocks, whether each is inside an article, and its elements with the blocks they span.
 
@@ -78,6 +113,7 @@ def parse(page: str) -> tuple[list[str], list[bool], list[Element]]:
 def _parsed(page: str, spared: set[int]) -> tuple[list[str], list[bool], list[Element]]:
     """``spared`` has the places of elements whose names don't count."""
     blocks, in_main, elements, stack, text = [], [], [], [], []
+    muted, opened, level = "", 0, 0  # tag of an inline element that is left out, how many of it are open, and the block that holds it
 
     def end_block() -> None:
         if block := " ".join(html.unescape("".join(text)).split()):
@@ -88,6 +124,9 @@ def _parsed(page: str, spared: set[int]) -> tuple[list[str], list[bool], list[El
         text.clear()
 
     def close(depth: int) -> None:
+        nonlocal muted
+        if depth < level:
+            muted = ""
         while len(stack) > depth:
             element = stack.pop()
             element.after = len(blocks)
@@ -99,10 +138,23 @@ def _parsed(page: str, spared: set[int]) -> tuple[list[str], list[bool], list[El
 
     at = 0
     while match := TAG.search(page, at):
-        if not (stack and stack[-1].skipped):
-            text.append(page[at:match.start()])
-        at, tag = match.end(), (match[2] or "").lower()
-        if not tag or tag in INLINE:
+        tag, rest = (match[2] or "").lower(), match[3] or ""
+        if tag and not match[4] and "=" not in rest and len(rest.split()) > (match.end() == len(page)):
+            tag, end = "", match.end()  # "a <b and c" is text
+        else:
+            end = match.start()
+        if not (muted or stack and stack[-1].skipped):
+            text.append(page[at:end])
+        at = match.end()
+        if not tag:
+            continue
+        attributes = _attributes(rest) if rest and not match[1] else {}
+        if tag in INLINE:
+            if tag == muted:
+                opened += -1 if match[1] else 1
+                muted = muted if opened else ""
+            elif not muted and attributes and tag not in VOID and (_hidden(attributes) or _named_other(tag, attributes, True)):
+                muted, opened, level = tag, 1, len(stack)
             text.append(" " if tag in ("br", "img") else "")
             continue
         end_block()
@@ -115,12 +167,12 @@ def _parsed(page: str, spared: set[int]) -> tuple[list[str], list[bool], list[El
             continue
         if stack and (tag in SELF_CLOSING and stack[-1].tag == tag or stack[-1].tag == "p"):
             close(len(stack) - 1)
-        names = {w for groups in NAMES.findall(match[3]) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", STATES.sub("", "".join(groups))).lower())}
         inside = stack[-1] if stack else None
-        other = tag in NEVER or tag == "header" and not (inside and inside.main) or bool(HIDDEN.search(match[3]))
-        other |= tag not in ("html", "body", "main") and len(elements) not in spared and bool(names & OTHER_PARTS)
+        in_article = bool(inside and inside.main)
+        other = bool(muted) or tag in NEVER or tag == "header" and not in_article or _hidden(attributes)
+        other |= tag not in ("html", "body", "main") and len(elements) not in spared and _named_other(tag, attributes, in_article)
         skipped = other or bool(inside and inside.skipped)
-        main = not skipped and (tag in MAIN or bool(inside and inside.main))
+        main = not skipped and (tag in MAIN or in_article)
         element = Element(tag, len(blocks), skipped, main, hashlib.blake2b(tag.encode(), digest_size=8), holds_main=main and tag in MAIN,
                           articles=frozenset({tag} & MAIN))
         elements.append(element)
@@ -141,32 +193,49 @@ def _removable(element: Element) -> bool:
     return not element.holds_main and not element.skipped and element.tag not in TEXT_BLOCKS | {"html", "body"} and element.after > element.first
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hosts, keys, pages = [], [], []
-        for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-            blocks, _, elements = parse(page.as_py())
-            found = {0} | {e.key for e in elements if _removable(e)}  # 0 counts the page itself
-            digest = int.from_bytes(hashlib.blake2b("\n".join(blocks).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-            hosts += [host] * len(found)
-            keys += found
-            pages += [digest] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(pages, pa.int64())], ["host", "subtree", "page"])
+def outline(page: str) -> tuple[list[str], list[tuple[int, int, int]], int]:
+    """The article's blocks, or all if there is no article, the subtrees that may be template, and a hash of the whole text.
+
+    A subtree has its key and the blocks that it spans. One that holds most of an article is never template.
+    """
+    blocks, in_main, elements = parse(page)
+    kept = np.array(in_main, bool) if any(in_main) else np.ones(len(blocks), bool)
+    place = np.append(0, np.cumsum(kept)).tolist()
+    size = np.append(0, np.cumsum(kept * np.array([len(b) for b in blocks], int))).tolist()
+    subtrees = [(e.key, place[e.first], place[e.after]) for e in elements
+                if _removable(e) and not (e.main and 2 * (size[e.after] - size[e.first]) > size[-1])]
+    digest = hashlib.blake2b("\n".join(blocks).encode("utf-8", "replace"), digest_size=8).digest()
+    return [b for b, keep in zip(blocks, kept) if keep], subtrees, int.from_bytes(digest, "big", signed=True)
+
+
+def without_template(blocks: list[str], subtrees: Iterable[tuple[int, int, int]], template: set[int]) -> str:
+    """The blocks outside the template's subtrees, one a line."""
+    keep = [True] * len(blocks)
+    for key, first, after in subtrees:
+        if key in template:
+            keep[first:after] = [False] * (after - first)
+    return "\n".join(block for block, kept in zip(blocks, keep) if kept)
 
 
 def main_text(page: str, template: set[int]) -> str:
     """The article's blocks, one a line; without an article, all blocks that aren't of other parts or the template."""
-    blocks, in_main, elements = parse(page)
-    keep = np.array(in_main) if any(in_main) else np.ones(len(blocks), bool)
-    for element in elements:
-        if _removable(element) and element.key in template:
-            keep[element.first:element.after] = False
-    return "\n".join(block for block, kept in zip(blocks, keep) if kept)
+    blocks, subtrees, _ = outline(page)
+    return without_template(blocks, subtrees, template)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks, subtrees, pages = zip(*(outline(page.as_py() or "") for page in batch["html"])) if len(batch) else ((), (), ())
+        subtrees = [[dict(zip(("key", "first", "after"), s)) for s in own] for own in subtrees]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], batch["host"], pa.array(pages, pa.int64()), pa.array(blocks, pa.list_(pa.string())),
+                                          pa.array(subtrees, pa.list_(pa.struct({"key": pa.int64(), "first": pa.int32(), "after": pa.int32()})))],
+                                         ["id", "url", "host", "page", "blocks", "subtrees"])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py() or "", set(template or ())) for page, template in zip(batch["html"], batch["template"].to_pylist())]
+        texts = [without_template(blocks, [(s["key"], s["first"], s["after"]) for s in subtrees] if template else [], set(template or ()))
+                 for blocks, subtrees, template in zip(*(batch[c].to_pylist() for c in ("blocks", "subtrees", "template")))]
         yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                          ["id", "url", "text", "n_chars"])
 
@@ -175,18 +244,15 @@ def host_of(url: str) -> Column:
     return F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the keys of the subtrees that recur on its pages, as ``template``.
+def page_templates(parsed: DataFrame) -> DataFrame:
+    """For each ``row`` the keys of its subtrees that recur on its host's pages, as ``template``.
 
     Pages with the same content count once, so copies of a page don't turn it into template.
-    As every subtree is on a fixed part of the host's pages, a host has few of them, however
-    many pages it has.
     """
-    seen = pages.where("html is not null").select("host", "html").mapInArrow(_subtrees, "host string, subtree long, page long").distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    total = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
-    return (counts.where((F.col("subtree") != 0) & (F.col("n") >= LEAST_PAGES)).join(total, "host")
-            .where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    keys = parsed.select("row", "host", "page", F.explode("subtrees.key").alias("key"))
+    counts = keys.select("host", "key", "page").distinct().groupBy("host", "key").agg(F.count("*").alias("pages"))
+    recurring = counts.where(F.col("pages") >= LEAST_PAGES).select("host", "key")
+    return keys.select("row", "host", "key").join(recurring, ["host", "key"], "left_semi").groupBy("row").agg(F.collect_set("key").alias("template"))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -202,6 +268,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"), F.col(html_column).cast("string").alias("html"))
     rows = rows.withColumn("host", F.coalesce(host_of("url"), F.lit("")))
-    templates = stored(site_templates(rows), "templates")  # with its size known, Spark can choose how to join it
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, url string, text string, n_chars long"
-    return rows.join(templates, "host", "left").select("id", "url", "html", "template").mapInArrow(_extracted, schema).toDF(id_column, url_column, "text", "n_chars")
+    kind = rows.schema["id"].dataType.simpleString()
+    parsed = rows.mapInArrow(_outlines, f"id {kind}, url string, host string, page long, blocks array<string>, "
+                                        "subtrees array<struct<key: long, first: int, after: int>>")
+    parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "pages")  # each page is parsed once
+    return (parsed.join(page_templates(parsed), "row", "left").select("id", "url", "blocks", "subtrees", "template")
+            .mapInArrow(_extracted, f"id {kind}, url string, text string, n_chars long").toDF(id_column, url_column, "text", "n_chars"))
