@@ -31,7 +31,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 4
 #: Diagonals at most this far apart belong to one copy.
 DRIFT = 3
-#: Part of a notice's words that a span must hold.
+#: Part of a notice's words that a span must hold. Notices have at most 63 words.
 COVER = 0.7
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -83,13 +83,14 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
              .where((F.col("word") < 0) | (F.slice("words", F.greatest(F.col("word"), F.lit(0)) + 1, F.col("size")) == F.col("gram")))
              .select("row", "id", F.size("words").alias("n_words"), "template", "label", "base", "total", "size", "word",
                      (F.col("word") - F.col("at")).alias("diagonal")))
+    voted = F.expr("shiftleft(shiftleft(1L, size) - 1, int(word - diagonal))")  # a bit for each word of the template
     diagonals = (votes.groupBy("row", "id", "n_words", "template", "label", "base", "total", "size", "diagonal")
-                 .agg(F.count("*").alias("votes"), F.min("word").alias("first"), F.max("word").alias("last")))
+                 .agg(F.bit_or(voted).alias("held"), F.min("word").alias("first"), F.max("word").alias("last")))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("base") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
     merged = (diagonals.withColumn("copy", F.sum(apart.cast("int")).over(along))
               .groupBy("row", "id", "n_words", "template", "label", "base", "total", "copy")
-              .agg(F.sum(F.col("votes") + F.col("size") - 1).alias("held"), F.min("first").alias("first"),
+              .agg(F.bit_count(F.bit_or("held")).alias("held"), F.min("first").alias("first"),
                    F.max(F.col("last") + F.col("size")).alias("after")))
     cover = F.when(F.col("total") > 0, F.least(F.lit(1.0), F.col("held") / F.col("total"))).otherwise(0.0)
     found = (merged.withColumn("cover", cover)

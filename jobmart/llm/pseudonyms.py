@@ -8,8 +8,11 @@ undo it.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
+import functools
 import hashlib
+import ipaddress
 import math
 import re
 from collections import Counter
@@ -21,23 +24,30 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
-DATE_FORMATS = [(re.compile(r"\d{4}-\d\d-\d\d"), "%Y-%m-%d"), (re.compile(r"\d\d/\d\d/\d{4}"), "%d/%m/%Y"),
-                (re.compile(r"\d\d\.\d\d\.\d{4}"), "%d.%m.%Y")]
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+#: How dates are written. A date that fits two of them is read by the first.
+DATE_FORMATS = [re.compile(pattern) for pattern in (
+    r"(?P<y>\d{4})(?P<gap>[-/])(?P<m>\d\d)(?P=gap)(?P<d>\d\d)", r"(?P<d>\d\d)(?P<gap>[/.])(?P<m>\d\d)(?P=gap)(?P<y>\d{4})",
+    r"(?P<m>\d\d)/(?P<d>\d\d)/(?P<y>\d{4})", rf"(?P<d>\d\d?) (?P<m>{'|'.join(MONTHS)}) (?P<y>\d{{4}})",
+    rf"(?P<m>{'|'.join(MONTHS)}) (?P<d>\d\d?), (?P<y>\d{{4}})")]
 
 #: What may be personal; the check decides. A value starts and ends at the edge of a word.
 PATTERNS = {
-    "secret": r"(?<=[\"'=: ])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z_-])(?:[a-z]{2,5}_){0,2}(?=\d*[A-Za-z])[0-9A-Za-z]{16,}(?![0-9A-Za-z_-])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![./-]?\d)",
+    "date": r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![./-]?\d)"
+            rf"|(?<![\w./-])(?:\d\d? (?:{'|'.join(MONTHS)})|(?:{'|'.join(MONTHS)}) \d\d?,) \d{{4}}(?!\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\.?\d)"
-             r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
+             r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+             r"|(?<![\w.+-])\d{3}\.\d{3}\.\d{4}(?![.-]?\d)|(?<!\d )(?<![\w.+-])0\d{2,4} \d{3,4} \d{3,4}(?![ .-]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "ipv6": r"(?<![\w:.])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])",
 }
 NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A match may take in words or numbers beside the value; then parts of it are tried.
-WHOLE = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+WHOLE = {kind: re.compile(f"(?P<{kind}>{pattern})") for kind, pattern in PATTERNS.items()}
 GAP = re.compile(r"[ .-]")
 #: How cards are written. Among many short numbers some digits always add up, so parts must look like this.
 CARD_GROUPS = re.compile(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
@@ -46,6 +56,14 @@ AROUND = 40
 DIGITS = re.compile(r"\d(?:\D{0,40}\d)*")
 EMAIL = re.compile(r"(?<![\w.+%-])([\w.+%-]+)@(?=[\w-]+(?:\.[\w-]+)+)")
 SECRET_BEFORE = re.compile(r"(?:key|token|secret|passw(?:or)?d|credential)s?[\"']?\s*[:=]?\s*[\"']?$", re.I)
+#: Keys that show by their form what they are.
+KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36}")
+
+
+@functools.cache
+def _days(month_first: bool) -> list[int]:
+    """The days of the period in order; with the month first only those that can't be read the other way round."""
+    return [day for day in range(FIRST_DAY, LAST_DAY + 1) if not month_first or dt.date.fromordinal(day).day > 12]
 
 
 class Feistel:
@@ -108,6 +126,27 @@ def _in_layout(new: str, old: str) -> str:
     return "".join(next(characters) if c.isalnum() else c for c in old)
 
 
+def _other_date(value: str, feistel: Feistel) -> str | None:
+    for layout in DATE_FORMATS:
+        if not (match := layout.fullmatch(value)):
+            continue
+        named = match["m"] in MONTHS
+        try:
+            day = dt.date(int(match["y"]), MONTHS.index(match["m"]) + 1 if named else int(match["m"]), int(match["d"])).toordinal()
+        except ValueError:
+            continue
+        days = _days(layout is DATE_FORMATS[2])
+        place = bisect.bisect_left(days, day)
+        if place == len(days) or days[place] != day:
+            return None
+        new = dt.date.fromordinal(days[feistel.permute(place, len(days), "date")])
+        parts = {"y": f"{new.year:04d}", "m": MONTHS[new.month - 1] if named else f"{new.month:02d}", "d": str(new.day) if named else f"{new.day:02d}"}
+        for part in sorted(parts, key=match.start, reverse=True):
+            value = value[:match.start(part)] + parts[part] + value[match.end(part):]
+        return value
+    return None
+
+
 def pseudonym(kind: str, value: str, before: str, feistel: Feistel) -> str | None:
     """The pseudonym of a value, or None if it isn't valid for its kind."""
     plain = re.sub(r"[^0-9A-Za-z]", "", value)
@@ -119,8 +158,8 @@ def pseudonym(kind: str, value: str, before: str, feistel: Feistel) -> str | Non
         return ".".join(map(str, new.to_bytes(4, "big")))
     if kind == "phone" and 9 <= len(plain) <= 15:
         country = re.match(r"\+(\d{1,3})(?=\D)", value)
-        start = country.end() if country else 0
-        kept = len(country[1]) if country else 0
+        start = country.end() if country else int(value[0] == "0")
+        kept = len(country[1]) if country else start
         return value[:start] + _in_layout(feistel.digits(plain[kept:], kind), value[start:])
     if kind == "ssn" and plain[:3] not in ("000", "666") and plain[0] != "9" and plain[3:5] != "00" and plain[5:] != "0000":
         area, rest = divmod(int(plain), 10 ** 6)
@@ -132,17 +171,20 @@ def pseudonym(kind: str, value: str, before: str, feistel: Feistel) -> str | Non
     if kind == "iban" and _iban_rest(plain[:2], plain[2:4], plain[4:]) == 1:
         account = feistel.characters(plain[4:], plain[:2])
         return _in_layout(f"{plain[:2]}{98 - _iban_rest(plain[:2], '00', account):02d}{account}", value)
-    if kind == "date":
-        layout = next(layout for pattern, layout in DATE_FORMATS if pattern.fullmatch(value))
+    if kind == "ipv6":
         try:
-            day = dt.datetime.strptime(value, layout).date().toordinal()
+            ipaddress.IPv6Address(value)
         except ValueError:
             return None
-        if FIRST_DAY <= day <= LAST_DAY:
-            new = dt.date.fromordinal(FIRST_DAY + feistel.permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, kind))
-            return new.strftime(layout)
-    if kind == "secret" and SECRET_BEFORE.search(before):
         return feistel.characters(value, kind, 6)
+    if kind == "date":
+        return _other_date(value, feistel)
+    if kind == "secret" and (KNOWN_SECRET.fullmatch(value) or SECRET_BEFORE.search(before)):
+        if len(value) >= 32 and re.fullmatch("[0-9A-Fa-f]+", value):
+            return feistel.characters(value, kind, 6)
+        start = 4 if value.startswith("AKIA") else value.rfind("_") + 1  # says whose key it is
+        if re.search(r"\d", value[start:]) and re.search("[A-Za-z]", value[start:]):
+            return value[:start] + feistel.characters(value[start:], kind)
     return None
 
 
@@ -155,6 +197,15 @@ def _values(match: re.Match, inner: bool) -> Iterator[str]:
             yield value[:end]
 
 
+def _readings(match: re.Match, end: int) -> Iterator[re.Match]:
+    """The match, and what starts at the same place but is of a later kind."""
+    yield match
+    kinds = list(PATTERNS)
+    for kind in kinds[kinds.index(match.lastgroup) + 1:]:
+        if other := WHOLE[kind].match(match.string, match.start(), end):
+            yield other
+
+
 def replace_private(text: str, feistel: Feistel) -> tuple[str, Counter]:
     """The text with pseudonyms, and how many values of each kind were replaced."""
     found: Counter = Counter()
@@ -164,8 +215,7 @@ def replace_private(text: str, feistel: Feistel) -> tuple[str, Counter]:
         failed = 0
         while match := NUMBERS.search(text, at, end):
             before = text[max(0, match.start() - 24):match.start()]
-            kind = match.lastgroup
-            for value in _values(match, match.start() < failed):
+            for kind, value in ((m.lastgroup, value) for m in _readings(match, end) for value in _values(m, match.start() < failed)):
                 new = pseudonym(kind, value, before, feistel)
                 if new is not None:
                     found[kind] += 1
@@ -200,8 +250,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", undo: b
     """Replace personal data in whole texts by pseudonyms of the same format.
 
     Covers e-mail names, card numbers, bank accounts (IBAN), phone and social security
-    numbers, IPv4 addresses, dates from 1900 to 2099, and hexadecimal secrets that follow a
-    word such as "token". Numbers whose check fails are left alone, but a valid one beside
+    numbers, IP addresses, dates from 1900 to 2099 (in figures or with English month names), and
+    secrets that follow a word such as "token" or have a known form. Numbers whose check fails are left alone, but a valid one beside
     other numbers or words is found.
 
     Returns every input row with the text replaced, all other columns as they are, and
