@@ -5,8 +5,9 @@ is right exactly if each two neighbouring pieces are what the merges make of the
 text; a step weighs 0 if so and minus infinity if not. A chunk that begins inside a word
 doesn't know which piece reaches into it. So each chunk yields a (max, +) transfer matrix
 from the pieces that may cross its begin to those that may then cross its end, of which only
-the finite entries are kept. Combined in order and traced back from the document's end, the
-matrices give the piece at every boundary, and all chunks are then encoded independently.
+the finite entries are kept. The product of matrices is associative, so blocks of chunks are
+multiplied in parallel. The few products of a document give the pieces at the blocks' boundaries, from
+which each block traces its own chunks back, and all chunks are then encoded independently.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from jobmart.llm.tables import stored
 
 #: Characters of a chunk; longer documents are giant.
 CHUNK = 1 << 16
+#: Chunks whose matrices one task multiplies.
+BLOCK = 64
 CACHED_WORDS = 200_000
 #: Rows that a task encodes or decodes before it hands them on.
 ROWS = 500
@@ -161,21 +164,58 @@ def _transferred(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _combined(document: pa.Table) -> pa.Table:
-    """Combine a document's matrices in order, and trace the one path that reaches its end."""
-    steps: dict[int, list] = {}
-    for row in document.sort_by("begin").to_pylist():
-        steps.setdefault(row["begin"], []).append(((row["in_begin"], row["in_end"]), (row["out_begin"], row["out_end"])))
-    reached, back = {(-1, 0)}, []
-    for begin, matrix in steps.items():
+STATES = ["in_begin", "in_end", "out_begin", "out_end"]
+_MATRIX = "row long, begin long, " + ", ".join(f"{c} long" for c in STATES)
+
+
+def _matrices(steps: pa.Table) -> list[tuple[int, list[tuple[tuple, tuple]]]]:
+    """Begin and finite entries of each matrix, in order."""
+    found: dict[int, list] = {}
+    for begin, a, b, c, d in zip(*(steps[name].to_pylist() for name in ("begin", *STATES))):
+        found.setdefault(begin, []).append(((a, b), (c, d)))
+    return sorted(found.items())
+
+
+def _table(row: int, steps: list[tuple[int, tuple, tuple]]) -> pa.Table:
+    columns = zip(*((row, begin, *before, *after) for begin, before, after in steps))
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in zip(("row", "begin", *STATES), columns)})
+
+
+def _multiplied(block: pa.Table) -> pa.Table:
+    """The product of a block's matrices."""
+    (first, product), *others = _matrices(block)
+    for _, matrix in others:
+        following: dict[tuple, list] = {}
+        for before, after in matrix:
+            following.setdefault(before, []).append(after)
+        product = {(start, after) for start, before in product for after in following.get(before, ())}
+    return _table(block["row"][0].as_py(), [(first, before, after) for before, after in product])
+
+
+def _traced(steps: pa.Table) -> pa.Table:
+    """The one path through neighbouring matrices from the given state to the given one, or to the document's end."""
+    start, end = ((steps[f"{side}_begin"][0].as_py(), steps[f"{side}_end"][0].as_py()) for side in ("from", "to"))
+    reached, back = {start}, []
+    for begin, matrix in _matrices(steps):
         back.append((begin, {after: before for before, after in matrix if before in reached}))
         reached = set(back[-1][1])
-    state, spans = min(reached), []
+    state, path = min(reached) if end[0] is None else end, []
     for begin, before in reversed(back):
-        spans.append((begin, before[state][1], state[1]))
+        path.append((begin, before[state], state))
         state = before[state]
-    begins, first, after = zip(*spans)
-    return pa.table({"row": pa.array([document["row"][0].as_py()] * len(spans), pa.int64()), "begin": begins, "first": first, "after": after})
+    return _table(steps["row"][0].as_py(), path)
+
+
+def _boundaries(transfers: DataFrame, chunk: int) -> DataFrame:
+    """Where each chunk's own pieces begin and end: a parallel scan over blocks of chunks."""
+    transfers = transfers.withColumn("block", F.floor(F.col("begin") / (chunk * BLOCK)))
+    products = transfers.groupBy("row", "block").applyInArrow(_multiplied, _MATRIX)
+    nowhere = F.lit(None).cast("long")
+    document = products.withColumns({"from_begin": F.lit(-1), "from_end": F.lit(0), "to_begin": nowhere, "to_end": nowhere})
+    ends = document.groupBy("row").applyInArrow(_traced, _MATRIX).select(
+        "row", F.floor(F.col("begin") / (chunk * BLOCK)).alias("block"), *[F.col(c).alias(c.replace("in_", "from_").replace("out_", "to_")) for c in STATES])
+    path = transfers.join(ends, ["row", "block"]).groupBy("row", "block").applyInArrow(_traced, _MATRIX)
+    return path.select("row", "begin", F.col("in_end").alias("first"), F.col("out_end").alias("after"))
 
 
 def _encoded_chunks(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -206,9 +246,8 @@ def encode_texts(docs: DataFrame, model: str | None = None, id_column: str = "do
     giants = stored(rows.where(long).withColumn("row", F.monotonically_increasing_id()), "giants")
     chunks = stored(giants.select("row", "text").mapInArrow(_cut(model, chunk), "row long, begin long, base long, end long, normal string")
                     .repartition("row", "begin"), "chunks")
-    transfers = chunks.mapInArrow(_transferred(model), "row long, begin long, in_begin long, in_end long, out_begin long, out_end long")
-    spans = transfers.groupBy("row").applyInArrow(_combined, "row long, begin long, first long, after long")
-    pieces = chunks.join(spans, ["row", "begin"]).mapInArrow(_encoded_chunks(model), "row long, begin long, ids array<int>")
+    transfers = stored(chunks.mapInArrow(_transferred(model), _MATRIX), "matrices")
+    pieces = chunks.join(_boundaries(transfers, chunk), ["row", "begin"]).mapInArrow(_encoded_chunks(model), "row long, begin long, ids array<int>")
     whole = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("begin", "ids"))).alias("parts"))
     whole = giants.select("row", "id").join(whole, "row", "left").select("id", F.flatten(F.coalesce("parts.ids", F.array())).alias("ids"))
     return short.unionByName(whole).withColumnRenamed("id", id_column)
