@@ -272,5 +272,6 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     parsed = rows.mapInArrow(_outlines, f"id {kind}, url string, host string, page long, blocks array<string>, "
                                         "subtrees array<struct<key: long, first: int, after: int>>")
     parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "pages")  # each page is parsed once
-    return (parsed.join(page_templates(parsed), "row", "left").select("id", "url", "blocks", "subtrees", "template")
+    templates = stored(page_templates(parsed), "templates")  # with its size known, Spark needn't move the texts to join a small one
+    return (parsed.join(templates, "row", "left").select("id", "url", "blocks", "subtrees", "template")
             .mapInArrow(_extracted, f"id {kind}, url string, text string, n_chars long").toDF(id_column, url_column, "text", "n_chars"))
