@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.operators.graph import connected_components
+from jobmart.operators.graph import connected_components, large_join
 from jobmart.llm.tables import stored
 from jobmart.llm.words import shingle_sets
 
@@ -165,15 +165,15 @@ def _families(met: DataFrame, sets: DataFrame) -> DataFrame:
     hubs = stored(met.groupBy("set").agg(F.min("hub").alias("least"), F.collect_set("hub").alias("hubs")), "hubs")
     between = hubs.select(F.explode("hubs").alias("a"), F.col("least").alias("b")).distinct()
     groups = connected_components(hubs.select(F.col("set").alias("a"), F.col("least").alias("b")).unionByName(between))
-    members = hubs.select("set").join(groups.toDF("set", "component"), "set", "left").select("set", F.coalesce("component", "set").alias("family"))
-    members = members.join(sets.drop("tokens", "set_key"), "set")
+    members = large_join(hubs.select("set"), groups.toDF("set", "component"), "set", "left").select("set", F.coalesce("component", "set").alias("family"))
+    members = large_join(members, sets.drop("tokens", "set_key"), "set")
     sizes = members.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
-    return stored(members.join(sizes.select("family", _parts("n", "total").alias("parts")), "family"), "families")
+    return stored(large_join(members, sizes.select("family", _parts("n", "total").alias("parts")), "family"), "families")
 
 
 def _texts(families: DataFrame, docs: DataFrame) -> DataFrame:
-    """One text for each set of a family. Both sides grow with the collection, so neither is broadcast."""
-    found = families.select("set", "id", "hash").join(docs.hint("merge"), ["id", "hash"])
+    """One text for each set of a family."""
+    found = large_join(families.select("set", "id", "hash"), docs, ["id", "hash"])
     return stored(found.select("set", "text").dropDuplicates(["set"]), "texts")  # rows may repeat id and text
 
 
@@ -183,7 +183,7 @@ def _links_within(families: DataFrame, texts: DataFrame, size: int, similarity:
     place = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("set", F.lit(1))))
     pivots = families.where("parts > 1").withColumn("place", place).where(F.col("place") <= PIVOTS)
     rows = own.unionByName(pivots.select("set", "family", _each(F.col("parts")).alias("part")))
-    return (rows.join(texts, "set").groupBy("family", "part")
+    return (large_join(rows, texts, "set").groupBy("family", "part")
             .applyInArrow(_confirmed(size, similarity), "a long, b long"))
 
 
@@ -192,7 +192,7 @@ def _links_across(families: DataFrame, components: DataFrame, texts: DataFrame,
 
     Sets outside a family's largest group are compared with the whole family, block by block.
     """
-    known = stored(families.where("parts > 1").join(components.toDF("set", "component"), "set", "left")
+    known = stored(large_join(families.where("parts > 1"), components.toDF("set", "component"), "set", "left")
                    .withColumn("known", F.coalesce("component", "set")).drop("component"), "known")
     groups = known.groupBy("family", "known").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     open_ones = (groups.groupBy("family").agg(F.max_by("known", F.struct("n", "known")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("joined"),
@@ -200,12 +200,12 @@ def _links_across(families: DataFrame, components: DataFrame, texts: DataFrame,
                  .where("n > joined").select("family", "main", (F.col("n") - F.col("joined")).alias("open"),
                                              (F.col("all_shingles") - F.col("joined_shingles")).alias("open_shingles"))
                  .select("family", "main", _parts("open", "open_shingles").alias("asking")))
-    rows, place = known.join(open_ones, "family"), F.xxhash64("set", F.lit(2))
+    rows, place = large_join(known, open_ones, "family"), F.xxhash64("set", F.lit(2))
     columns = ["set", "family", "known", "main"]
     asking = (rows.where("known <> main")
               .select(*columns, F.lit(True).alias("asks"), F.pmod(place, "asking").alias("x"), _each(F.col("parts")).alias("y")))
     asked = rows.select(*columns, F.lit(False).alias("asks"), _each(F.col("asking")).alias("x"), F.pmod(place, "parts").alias("y"))
-    return (asking.unionByName(asked).join(texts, "set").groupBy("family", "x", "y")
+    return (large_join(asking.unionByName(asked), texts, "set").groupBy("family", "x", "y")
             .applyInArrow(_block_links(size, similarity), "a long, b long"))
 
 
@@ -222,7 +222,7 @@ def _meetings(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
         sizes = (moved.groupBy("node").agg(F.count("*").alias("n"), F.max("parent").alias("parent"), F.bit_xor(F.xxhash64("set")).alias("members"),
                                              F.min("set").alias("hub"))
                  .where("n > 1").groupBy("n", "members").agg(F.min("node").alias("node"), F.max("parent").alias("parent"), F.min("hub").alias("hub")))  # equal nodes once
-        moved = stored(moved.drop("parent").join(sizes.drop("members"), "node").select("set", "node", "n", "parent", "hub"), "nodes")
+        moved = stored(large_join(moved.drop("parent"), sizes.drop("members"), "node").select("set", "node", "n", "parent", "hub"), "nodes")
         small = add(small, moved.where(F.col("n") <= LEAF_SIZE).select("set", "node"))
         large = moved.where(F.col("n") > LEAF_SIZE)
         same = F.coalesce(F.col("n") >= ALIKE * F.col("parent"), F.lit(False)) if level < LEVELS else F.lit(True)
@@ -230,8 +230,8 @@ def _meetings(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
         large = large.where(~same)
         if large.isEmpty():
             break
-        places = large.join(sets.select("set", "tokens"), "set")
-    similar = small.join(sets.select("set", "tokens"), "set").groupBy("node").applyInArrow(_candidates(similarity), "set long, hub long")
+        places = large_join(large, sets.select("set", "tokens"), "set")
+    similar = large_join(small, sets.select("set", "tokens"), "set").groupBy("node").applyInArrow(_candidates(similarity), "set long, hub long")
     return similar.unionByName(alike)
 
 
@@ -260,10 +260,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not families.where("parts > 1").isEmpty():
         across = _links_across(families, components, texts, shingle_words, similarity)
         components = connected_components(across.unionByName(components.toDF("a", "b")))
-    groups = unique.select("set", "set_key", "id").join(components.toDF("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    groups = (large_join(unique.select("set", "set_key", "id"), components.toDF("set", "component"), "set", "left")
+              .withColumn("component", F.coalesce("component", "set")))
     least = groups.groupBy("component").agg(F.min("id").alias("least"))
-    first = groups.join(least, "component").select("set_key", "least")
-    return (sets.select("id", "n_shingles", "set_key").join(first, "set_key", "left")
+    first = large_join(groups, least, "component").select("set_key", "least")
+    return (large_join(sets.select("id", "n_shingles", "set_key"), first, "set_key", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("least", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
