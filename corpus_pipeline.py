@@ -17,7 +17,8 @@ from jobmart.llm.packing import pack_documents
 from jobmart.llm.pseudonyms import pseudonymise
 from jobmart.llm.quality import fit_quality, measure, score_quality
 from jobmart.llm.queries import GOOD_QUALITY, pseudonym_key
-from jobmart.llm.tables import read, stored
+from jobmart.llm.tables import read, send_few_rows, stored
+from jobmart.operators.graph import large_join
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -27,11 +28,13 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; texts without any letters go."""
+    send_few_rows(spark)
     return identify_languages(_rows(docs), fit_languages(docs), "row").where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
+    send_few_rows(spark)
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
     model = fit_quality(measure(docs).join(labels, "doc_id"))
     return score_quality(measure(_rows(docs), "row"), model, "row").where(F.col("score") >= GOOD_QUALITY).select("row.*")
@@ -39,19 +42,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates. Rows are told apart by a number, as ids may repeat or be null."""
+    send_few_rows(spark)
     rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
     copies = near_duplicates(rows, "row").where(~F.col("kept")).select("row")
-    return rows.join(stored(copies, "copies"), "row", "left_anti").select(*docs.columns)
+    return large_join(rows, stored(copies, "copies"), "row", "left_anti").select(*docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by pseudonyms."""
+    send_few_rows(spark)
     return (pseudonymise(docs, pseudonym_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' pieces in training sequences."""
+    send_few_rows(spark)
     return pack_documents(docs)
 
 

@@ -12,6 +12,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Send at most 1,000 rows at a time to Python; with the usual 10,000 whole texts, each task would hold hundreds of megabytes."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= 1000:
+        spark.conf.set(setting, "1000")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 
