@@ -20,6 +20,18 @@ def test_keyphrases_match_brute_force(spark, sf001):
     assert not mismatched, mismatched[:3]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString(), df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keyphrases_move_no_words_between_tasks(spark):
+    stops = spark.createDataFrame([(1, "en", " The ")], "stop_id long, lang string, word string")
+    docs = spark.createDataFrame([("1", "the red\u00a0fox, the fox"), ("2", None), ("3", "THE the ...")], "vaga_id string, descricao_limpa string")
+    found = search.keyphrases(docs, stops)
+    assert {r.vaga_id: r.keyphrases for r in found.collect()} == {"1": "red fox, fox", "2": "", "3": ""}
+    assert "Exchange" not in plan_of(found)[1]
+
+
 def test_invalid_search_pattern_fails_only_its_selection(spark, sf001):
     filters = read_table(spark, sf001, "report_filters")
     bad = {r["filter_id"] for r in search.invalid_search_filters(filters).collect()}
