@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from jobmart.operators import marts, reports, search
-from jobmart.plans import gold, ingestion, reports as report_jobs, streams
+from jobmart.plans import gold, ingestion, reports as report_jobs, search as search_jobs, streams
 from jobmart.sources.tables import read_table
 from jobmart.streaming import jobs
 from tests import brute
@@ -32,6 +32,10 @@ def test_keyphrases_move_no_words_between_tasks(spark):
     assert "Exchange" not in plan_of(found)[1]
 
 
+def test_month_screen_makes_no_row_of_each_word(spark, sf001):
+    assert "Generate posexplode" not in plan_of(search_jobs.notebook_month_screen(spark, sf001))[0]
+
+
 def test_invalid_search_pattern_fails_only_its_selection(spark, sf001):
     filters = read_table(spark, sf001, "report_filters")
     bad = {r["filter_id"] for r in search.invalid_search_filters(filters).collect()}
