@@ -81,6 +81,12 @@ def test_next_skills_equal_comparing_all_pairs(spark):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == best_skills(profiles, postings, 3)
 
 
+@pytest.mark.parametrize("few", [0, 3, 10])
+def test_sets_of_few_and_of_many_skills_reach_the_same_postings(spark, monkeypatch, few):
+    monkeypatch.setattr(matching, "FEW_SKILLS", few)
+    test_next_skills_equal_comparing_all_pairs(spark)
+
+
 @pytest.mark.parametrize("folder_fixture", ["sf0001", "odd"])
 def test_next_skills_over_stored_tables(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
