@@ -47,6 +47,12 @@ def test_match_profiles_equals_comparing_all_pairs(spark):
     assert_best(rows, profiles, postings, 6)
 
 
+@pytest.mark.parametrize("few", [0, 3])
+def test_sets_of_few_and_of_many_skills_match_alike(spark, monkeypatch, few):
+    monkeypatch.setattr(matching, "FEW_SKILLS", few)
+    test_match_profiles_equals_comparing_all_pairs(spark)
+
+
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_match_profiles_over_stored_tables(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
