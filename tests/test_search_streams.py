@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,13 @@ def test_month_screen_makes_no_row_of_each_word(spark, sf001):
     assert "Generate posexplode" not in plan_of(search_jobs.notebook_month_screen(spark, sf001))[0]
 
 
+def test_month_screen_sorts_and_groups_no_descriptions(spark, sf001):
+    plan = search_jobs.notebook_month_screen(spark, sf001)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    steps = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) (Sort|HashAggregate|SortAggregate|ObjectHashAggregate|Window)", step.strip())]
+    assert steps and not [step for step in steps if "descricao_limpa" in step]
+
+
 def test_invalid_search_pattern_fails_only_its_selection(spark, sf001):
     filters = read_table(spark, sf001, "report_filters")
     bad = {r["filter_id"] for r in search.invalid_search_filters(filters).collect()}
